@@ -17,8 +17,11 @@ UNICODE_WORD = r"[\p{L}\p{N}_']+"
 # A word made only of ASCII letters and apostrophes; digits, underscores and other letters split words.
 ASCII_WORD = r"[A-Za-z']+"
 
-# Unicode white space (tab, no-break space, ideographic space and the rest), in Java regex syntax.
-_WHITE = r"(?U)\s"
+# The Unicode White_Space characters: tab, line feed, vertical tab, form feed, carriage return,
+# space, next line, no-break space, ogham space mark, en quad .. hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space, ideographic space.
+WHITE_SPACE = r"[\t\n\x0B\f\r \x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WHITE = WHITE_SPACE
 
 
 def words(text: Column | str, pattern: str = UNICODE_WORD) -> Column:

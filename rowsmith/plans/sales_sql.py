@@ -229,3 +229,21 @@ HEAVY_HITTER_PRODUCTS_SQL = SALES_CTE + """
 , _counts AS (SELECT product_id, count(*) AS c FROM sales GROUP BY product_id)
 SELECT product_id, c AS lines_estimate FROM _counts WHERE c >= 0.01 * (SELECT count(*) FROM sales)
 """
+
+RUNNING_PRODUCT_TOTALS_SQL = SALES_CTE + """
+SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
+    CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue, max(sold_at) AS last_sold
+FROM sales GROUP BY product_id
+"""
+
+# Sale times read as UTC; a sale counts in a window when it arrived by the window end plus one hour.
+HOURLY_SALES_STREAM_SQL = SALES_CTE + """
+, _placed AS (
+    SELECT (epoch_us(sold_at) // 1800000000 - k) * 1800000000 AS start_us, epoch_us(received_at) AS arrived_us
+    FROM sales, (VALUES (0), (1)) AS v(k)
+)
+SELECT timezone('UTC', make_timestamp(start_us)) AS window_start,
+    timezone('UTC', make_timestamp(start_us + 3600000000)) AS window_end, count(*) AS count
+FROM _placed WHERE arrived_us <= start_us + 7200000000
+GROUP BY start_us
+"""

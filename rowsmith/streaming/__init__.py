@@ -1,0 +1,6 @@
+"""Structured Streaming jobs over the purchase log and the prose corpus, plus the batch daily upsert.
+
+Streams keep their progress and operator state in a checkpoint folder, so a stopped query
+resumes where it stopped. Sinks are idempotent per micro-batch (a replayed batch overwrites its
+own output), which together with the checkpoint gives exactly-once results.
+"""

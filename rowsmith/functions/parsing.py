@@ -77,3 +77,19 @@ def line_revenue(price: Column | str, quantity: Column | str, precision: int = 3
 def round_half_up(value: Column | str, places: int = 2) -> Column:
     """Round a decimal with halves away from zero (``1.005`` -> ``1.01``), as a double."""
     return F.round(_col(value), places).cast("double")
+
+
+def cast_value(value: Column | str, to: str, lenient: bool = False) -> Column:
+    """Cast text to a type (or a value to text); ``lenient`` gives NULL instead of an error."""
+    c = _col(value)
+    return c.try_cast(to) if lenient else c.cast(to)
+
+
+def round_ratio(numerator: Column | str, denominator: Column | str, places: int = 2) -> Column:
+    """``numerator / denominator`` in decimal arithmetic, rounded half away from zero, as a double."""
+    return F.round(_col(numerator).cast("decimal(38,10)") / _col(denominator).cast("decimal(38,10)"), places).cast("double")
+
+
+def first_match(text: Column | str, pattern: str) -> Column:
+    """The first substring matching ``pattern`` anywhere in the text ('' when none)."""
+    return F.regexp_extract(_col(text), pattern, 0)

@@ -18,6 +18,11 @@ def select_fields(df: DataFrame, *cols: Column | str) -> DataFrame:
     return df.select(*cols)
 
 
+def key_value(df: DataFrame, key: Column | str, value: Column | str, names: tuple[str, str] = ("key", "value")) -> DataFrame:
+    """Project to a key and a (computed) value, the shape every keyed aggregate starts from."""
+    return df.select(_col(key).alias(names[0]), _col(value).alias(names[1]))
+
+
 def equality_filter(df: DataFrame, col: str, value) -> DataFrame:
     """Rows whose ``col`` equals ``value`` exactly."""
     return df.filter(F.col(col) == F.lit(value))

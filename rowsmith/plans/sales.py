@@ -33,29 +33,40 @@ SALE_COLUMNS = ["line_id", "feed", "received_at", "product_id", "sold_at", "prod
 # ---------------------------------------------------------------- validation and the sales table
 
 
+# A line passing every rule but the real-time check, in one pattern: the common case costs one match.
+VALID_SALE_LINE = (
+    r"^[0-9]+\t[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\t[^\t]*\t[0-9]+\t[0-9]+$"
+)
+
+
 def check_purchase_lines(log: DataFrame) -> DataFrame:
     """Split every delivered line and name the first rule it breaks (``reason`` NULL when valid).
 
     Rules, on verbatim text: exactly five tab-separated fields; product_id all ASCII digits;
     sold_at exactly ``yyyy-MM-dd HH:mm:ss.SSSSSS`` naming a real zone-less time; unit_price and
-    quantity all ASCII digits. Typed fields are filled only for valid lines.
+    quantity all ASCII digits. A line matching the whole-line pattern only needs its time
+    checked; the rule-by-rule chain runs for the other lines alone. Typed fields are filled only
+    for valid lines.
     """
-    parts = split_fields(F.coalesce(F.col("line"), F.lit("")), "\t")
-    pid, sold_text, product, price_text, qty_text = (field(parts, i) for i in range(5))
-    sold_at = strict_timestamp_ntz(sold_text)
-    reason = (
-        F.when(F.size(parts) != 5, "field_count")
+    line = F.coalesce(F.col("line"), F.lit(""))
+    split = log.select("*", split_fields(line, "\t").alias("_f"), line.rlike(VALID_SALE_LINE).alias("_shaped"))
+    f = F.col("_f")
+    pid, sold_text, product, price_text, qty_text = (field(f, i) for i in range(5))
+    typed = split.select("*", F.when(F.col("_shaped"), sold_text.try_cast("timestamp_ntz")).alias("_sold"))
+    detailed = (
+        F.when(F.size(f) != 5, "field_count")
         .when(~all_digits(pid), "bad_id")
-        .when(sold_at.isNull(), "bad_time")
+        .when(strict_timestamp_ntz(sold_text).isNull(), "bad_time")
         .when(~all_digits(price_text), "bad_price")
         .when(~all_digits(qty_text), "bad_quantity")
     )
-    checked = log.withColumn("reason", reason)
+    reason = F.when(F.col("_shaped"), F.when(F.col("_sold").isNull(), F.lit("bad_time"))).otherwise(detailed)
+    checked = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return checked.select(
         *log.columns,
         F.when(ok, pid).alias("product_id"),
-        F.when(ok, sold_at).alias("sold_at"),
+        F.when(ok, F.col("_sold")).alias("sold_at"),
         F.when(ok, product).alias("product"),
         F.when(ok, price_text.try_cast("decimal(18,2)")).alias("unit_price"),
         F.when(ok, qty_text.try_cast("bigint")).alias("quantity"),
@@ -64,18 +75,24 @@ def check_purchase_lines(log: DataFrame) -> DataFrame:
 
 
 def distinct_lines(log: DataFrame) -> DataFrame:
-    """One row per ``line_id`` (repeated deliveries are identical copies)."""
-    return log.dropDuplicates(["line_id"])
+    """One row per ``line_id``: repeated deliveries are identical copies.
+
+    Grouping on the id, the feed and the text (with the arrival time as a ``max``) is a pure
+    hash aggregation that drops local copies before the shuffle; unused columns are pruned.
+    """
+    keys = [c for c in ("line_id", "feed", "line") if c in log.columns]
+    rest = [F.max(c).alias(c) for c in log.columns if c not in keys]
+    out = log.groupBy(*keys).agg(*rest) if rest else log.select(*keys).distinct()
+    return out.select(*log.columns)
 
 
 def sales(log: DataFrame) -> DataFrame:
     """Typed sales: one row per valid distinct ``line_id``, with the raw ``line`` kept.
 
-    Validation is a narrow per-row step, so invalid lines are dropped before the single
-    de-duplicating shuffle on ``line_id`` (which is not skewed: a line has few copies).
+    Copies are dropped first, so validation and typing run once per line and in parallel over
+    the shuffled partitions, however the input files are laid out.
     """
-    valid = check_purchase_lines(log).filter(F.col("reason").isNull()).drop("reason")
-    return distinct_lines(valid)
+    return check_purchase_lines(distinct_lines(log)).filter(F.col("reason").isNull()).drop("reason")
 
 
 def with_revenue(df: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.format import iso_format
+from rowsmith.session import checkpoint_root
 
 # First timestamp-shaped text in a line: date, space, hh:mm:ss, any one character, six digits.
 EVENT_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{6}"
@@ -51,6 +52,17 @@ def window_bounds(df: DataFrame, start: str = "window_start", end: str = "window
     return df.withColumn("start_iso", iso_format(start)).withColumn("end_iso", iso_format(end))
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Write a frame that several branches reuse to the shared checkpoint folder, once.
+
+    The checkpointed frame keeps its partitioning, so the per-bucket summaries and joins that
+    follow read it back without another shuffle, and a lost executor costs a re-read rather
+    than a recomputation from the source.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def hour_bucket(ts: Column | str) -> Column:
     """Whole-hour bucket number of a zone-less timestamp (used to split hot keys)."""
     return F.floor(F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)))
@@ -60,14 +72,15 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, ou
     """Add ``out``: ``value`` of the row just before this one within ``key``, ordered by ``order``.
 
     The look-back runs per (key, hour bucket of ``ts``). The first row of a bucket takes the last
-    value of the key's previous non-empty bucket from a per-(key, bucket) summary, which is
-    small and is joined on the same keys the window already partitioned by.
+    value of the key's previous non-empty bucket from a per-(key, bucket) summary. The summary is
+    taken from the window's output, which is already partitioned by (key, bucket), so only the
+    small summary moves; the join back needs no shuffle of the rows.
     """
     ts = ts or order[0]
     b = df.withColumn("_bucket", hour_bucket(ts))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
-    local = b.withColumn("_rn", F.row_number().over(w)).withColumn(out, F.lag(value).over(w))
-    last = b.groupBy(key, "_bucket").agg(F.max_by(F.col(value), F.struct(*order)).alias("_last"))
+    local = _materialize(b.withColumn("_rn", F.row_number().over(w)).withColumn(out, F.lag(value).over(w)))
+    last = local.groupBy(key, "_bucket").agg(F.max_by(F.col(value), F.col("_rn")).alias("_last"))
     carried = last.withColumn("_carry", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket"))).drop("_last")
     joined = local.join(carried, [key, "_bucket"], "left")
     return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col(out))).drop("_rn", "_carry", "_bucket")
@@ -78,17 +91,30 @@ def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: S
 
     Within a key, rows ordered by ``ts`` stay in one session while each is at most
     ``gap_seconds`` after the previous one; a longer gap starts a new session. Equal times are
-    always in one session.
+    always in one session. Rows are processed per (key, hour bucket); a session open at a
+    bucket's start is carried in from the small per-bucket summary of earlier buckets.
     """
     order = [ts, *tiebreak]
-    prev = previous_value(df, key, order, ts, "_prev_ts")
-    gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), F.col(ts))
-    starts = prev.withColumn("_start", F.when(F.col("_prev_ts").isNull() | (gap > F.lit(gap_seconds * 1_000_000)), F.col(ts)))
-    b = starts.withColumn("_bucket", hour_bucket(ts))
-    w = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = b.withColumn("_open", F.max("_start").over(w))
-    last = b.groupBy(key, "_bucket").agg(F.max("_start").alias("_last_start"))
-    before = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.withColumn("_carry", F.max("_last_start").over(before)).drop("_last_start")
-    joined = local.join(carried, [key, "_bucket"], "left")
-    return joined.withColumn("session_start", F.coalesce("_open", "_carry")).drop("_prev_ts", "_start", "_bucket", "_open", "_carry")
+    b = df.withColumn("_bucket", hour_bucket(ts))
+    w = Window.partitionBy(key, "_bucket").orderBy(*order)
+    local = _materialize(b.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_ts", F.lag(ts).over(w)))
+    summary = local.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))
+    # Per bucket: the previous non-empty bucket's last time, and the start of the session open
+    # at the end of each earlier bucket (the latest time that began a session).
+    kw = Window.partitionBy(key).orderBy("_bucket")
+    summary = summary.withColumn("_prev_last", F.lag("_last").over(kw))
+    gap = F.expr(f"INTERVAL {gap_seconds} SECONDS")
+    first_starts = F.col("_prev_last").isNull() | (F.col("_first") > F.col("_prev_last") + gap)
+    summary = summary.withColumn("_first_starts", first_starts)
+    joined = local.join(summary.select(key, "_bucket", "_prev_last", "_first_starts"), [key, "_bucket"], "left")
+    prev = F.when(F.col("_rn") == 1, F.col("_prev_last")).otherwise(F.col("_prev_ts"))
+    starts = joined.withColumn("_start", F.when(prev.isNull() | (F.col(ts) > prev + gap), F.col(ts)))
+    running = Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opened = starts.withColumn("_open", F.max("_start").over(running))
+    last_start = opened.groupBy(key, "_bucket").agg(F.max("_start").alias("_bucket_start"))
+    before = kw.rowsBetween(Window.unboundedPreceding, -1)
+    carried = last_start.withColumn("_carry", F.max("_bucket_start").over(before)).select(key, "_bucket", "_carry")
+    done = opened.join(carried, [key, "_bucket"], "left")
+    return done.withColumn("session_start", F.coalesce("_open", "_carry")).drop(
+        "_rn", "_prev_ts", "_prev_last", "_first_starts", "_start", "_bucket", "_open", "_carry"
+    )

@@ -27,10 +27,10 @@ def approx_quantiles(
 def heavy_hitters(df: DataFrame, key: str, share: float = 0.01, name: str = "count") -> DataFrame:
     """Keys holding at least ``share`` of all rows, with their counts.
 
-    The per-key counts are combined map-side and shuffled once; the grand total is taken from
-    those counts by a one-row aggregate that Spark reuses the same exchange for, so the input is
-    scanned once. Counts are exact, which is within any error a sketch would allow.
+    The per-key counts are combined map-side and shuffled once. The grand total is a scalar
+    subquery over those same counts, for which Spark reuses the counts' exchange, so the input
+    is read once. Counts are exact, which is within any error an estimate would allow.
     """
     counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-    total = counts.agg(F.sum(name).alias("_total"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col(name) >= F.lit(share) * F.col("_total")).drop("_total")
+    total = counts.select(F.sum(name)).scalar()
+    return counts.filter(F.col(name) >= F.lit(share) * total)

@@ -33,14 +33,29 @@ def write_word_count(counts: DataFrame, path: str) -> None:
 
 
 def word_count_report(lines: DataFrame) -> DataFrame:
-    """The counters that go with a word count, in one row: words, word_lengths, empty_lines and
-    the word-length distribution (count, sum, min, max, mean)."""
-    counters = text_counters(lines, "value", UNICODE_WORD)
-    dist = length_distribution(lines, "value", UNICODE_WORD).select(
-        F.col("count").alias("length_count"), F.col("sum").alias("length_sum"), F.col("min").alias("length_min"),
-        F.col("max").alias("length_max"), F.col("mean").alias("length_mean"),
+    """The counters that go with a word count, in one row and one pass: words, word_lengths,
+    empty_lines and the word-length distribution (length_count, length_sum, length_min,
+    length_max, length_mean)."""
+    tokens = words("value", UNICODE_WORD)
+    lens = F.transform(tokens, lambda w: F.length(w))
+    per_line = lines.select(
+        F.size(tokens).alias("n"),
+        F.aggregate(lens, F.lit(0).cast("bigint"), lambda acc, x: acc + x).alias("s"),
+        F.array_min(lens).alias("lo"),
+        F.array_max(lens).alias("hi"),
+        is_blank("value").alias("blank"),
+    )
+    out = per_line.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("words"),
+        F.coalesce(F.sum("s"), F.lit(0)).cast("bigint").alias("word_lengths"),
+        F.count_if("blank").cast("bigint").alias("empty_lines"),
+        F.min("lo").cast("bigint").alias("length_min"),
+        F.max("hi").cast("bigint").alias("length_max"),
+    )
+    return out.select(
+        "words", "word_lengths", "empty_lines", F.col("words").alias("length_count"), F.col("word_lengths").alias("length_sum"),
+        "length_min", "length_max", F.when(F.col("words") > 0, F.col("word_lengths") / F.col("words")).alias("length_mean"),
     )
-    return counters.crossJoin(dist)
 
 
 def ascii_word_count(lines: DataFrame) -> DataFrame:

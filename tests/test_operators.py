@@ -220,3 +220,15 @@ def test_udf_wrappers_and_composite(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", 1), ("b", 1), ("c", 1)]
     step = composite_transform(lambda d: d.filter(F.col("value") != ""), lambda d: d.withColumn("n", F.length("value")))
     assert [tuple(r) for r in df.transform(step).orderBy("value").collect()] == [("a b", 3), ("c", 1)]
+
+
+def test_word_count_report_agrees_with_the_separate_counters(spark):
+    from rowsmith.plans.corpus import word_count_report
+
+    lines = spark.createDataFrame([("a bb ccc",), ("",), (" \t",), ("x²½ can't",)], "value string")
+    report = word_count_report(lines).first()
+    counters = text_counters(lines).first()
+    dist = length_distribution(lines).first()
+    assert (report["words"], report["word_lengths"], report["empty_lines"]) == tuple(counters)
+    assert (report["length_count"], report["length_sum"], report["length_min"], report["length_max"]) == tuple(dist)[:4]
+    assert report["length_mean"] == dist["mean"]

@@ -86,13 +86,20 @@ def distinct_lines(log: DataFrame) -> DataFrame:
     return out.select(*log.columns)
 
 
-def sales(log: DataFrame) -> DataFrame:
-    """Typed sales: one row per valid distinct ``line_id``, with the raw ``line`` kept.
+# Raw columns most sales jobs need: the id and the text. Jobs that report the feed or the arrival
+# time ask for them, so the de-duplicating shuffle carries nothing else.
+LINE_ONLY = ("line_id", "line")
+ALL_RAW = ("line_id", "feed", "received_at", "line")
+
+
+def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
+    """Typed sales: one row per valid distinct ``line_id``, with the ``raw`` log columns kept.
 
     Copies are dropped first, so validation and typing run once per line and in parallel over
     the shuffled partitions, however the input files are laid out.
     """
-    return check_purchase_lines(distinct_lines(log)).filter(F.col("reason").isNull()).drop("reason")
+    distinct = distinct_lines(log.select(*raw))
+    return check_purchase_lines(distinct).filter(F.col("reason").isNull()).drop("reason")
 
 
 def with_revenue(df: DataFrame) -> DataFrame:
@@ -173,7 +180,7 @@ def feed_file_summary(log: DataFrame) -> DataFrame:
 
 def sales_cleanup(log: DataFrame) -> DataFrame:
     """Dated sale records with revenue: the product id and the time of day are dropped."""
-    return with_revenue(sales(log)).select("line_id", "sale_date", "product", "unit_price", "quantity", "revenue")
+    return with_revenue(sales(log, LINE_ONLY)).select("line_id", "sale_date", "product", "unit_price", "quantity", "revenue")
 
 
 def skipped_lines(log: DataFrame) -> DataFrame:
@@ -189,7 +196,7 @@ def write_sales_cleanup(cleaned: DataFrame, path: str) -> None:
 
 def seller_tiers(log: DataFrame, top: int = 1000, poor: int = 5) -> DataFrame:
     """Route sale lines to ``top`` (quantity >= top) and ``poor`` (quantity <= poor), independently."""
-    s = sales(log)
+    s = sales(log, LINE_ONLY)
     tagged = tagged_split(s, {"top": F.col("quantity") >= top, "poor": F.col("quantity") <= poor})
     return tagged.select("line_id", "tag", "product")
 
@@ -201,7 +208,7 @@ def write_seller_tiers(tiers: DataFrame, path: str) -> None:
 
 def top_sellers_on_offer(log: DataFrame, offers: DataFrame, threshold: int = 90) -> DataFrame:
     """Sale lines with quantity >= threshold whose product id is on the offer list (exact text)."""
-    big = sales(log).filter(F.col("quantity") >= threshold).select("line_id", "product_id", "product")
+    big = sales(log, LINE_ONLY).filter(F.col("quantity") >= threshold).select("line_id", "product_id", "product")
     return semi_join(big, offers, "product_id")
 
 
@@ -232,12 +239,12 @@ def write_hourly_sales(windows: DataFrame, path: str) -> None:
 
 def daily_product_sales(log: DataFrame) -> DataFrame:
     """Lines, units and revenue per (sale_date, product_id)."""
-    return with_revenue(sales(log)).groupBy("sale_date", "product_id").agg(*_totals())
+    return with_revenue(sales(log, LINE_ONLY)).groupBy("sale_date", "product_id").agg(*_totals())
 
 
 def product_sales_summary(log: DataFrame) -> DataFrame:
     """Per product id: lines, units, revenue, first and last sale, and distinct name texts."""
-    s = with_revenue(sales(log))
+    s = with_revenue(sales(log, LINE_ONLY))
     return s.groupBy("product_id").agg(
         *_totals(),
         F.min("sold_at").alias("first_sold"),
@@ -248,26 +255,26 @@ def product_sales_summary(log: DataFrame) -> DataFrame:
 
 def store_daily_sales(log: DataFrame) -> DataFrame:
     """Lines, units and revenue per store (feed text before its first '/') and sale date."""
-    s = with_revenue(sales(log)).withColumn("store", F.substring_index("feed", "/", 1))
+    s = with_revenue(sales(log, ("line_id", "feed", "line"))).withColumn("store", F.substring_index("feed", "/", 1))
     return s.groupBy("store", "sale_date").agg(*_totals())
 
 
 def hourly_revenue(log: DataFrame) -> DataFrame:
     """Lines, units and revenue per clock hour of sale time (tumbling windows)."""
-    s = with_revenue(sales(log))
+    s = with_revenue(sales(log, LINE_ONLY))
     out = s.groupBy(F.window("sold_at", "1 hour").alias("w")).agg(*_totals())
     return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "lines", "quantity", "revenue")
 
 
 def hour_of_day_profile(log: DataFrame) -> DataFrame:
     """Lines, units, revenue and active days per hour of day (0..23) across all dates."""
-    s = with_revenue(sales(log)).withColumn("hour", F.hour("sold_at"))
+    s = with_revenue(sales(log, LINE_ONLY)).withColumn("hour", F.hour("sold_at"))
     return s.groupBy("hour").agg(*_totals(), F.count_distinct("sale_date").alias("days"))
 
 
 def product_hourly_sliding_counts(log: DataFrame, size: str = "1 hour", slide: str = "30 minutes") -> DataFrame:
     """Lines and units per product in sliding windows of sale time."""
-    s = sales(log)
+    s = sales(log, LINE_ONLY)
     out = s.groupBy("product_id", sliding_window("sold_at", size, slide).alias("w")).agg(
         F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")
     )
@@ -276,14 +283,14 @@ def product_hourly_sliding_counts(log: DataFrame, size: str = "1 hour", slide: s
 
 def daily_top_products(log: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` product ids with the highest revenue on each sale date (ties by id)."""
-    daily = with_revenue(sales(log)).groupBy("sale_date", "product_id").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    daily = with_revenue(sales(log, LINE_ONLY)).groupBy("sale_date", "product_id").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
     ranked = top_k_per_group(daily, "sale_date", [F.col("revenue").desc(), F.col("product_id").asc()], k)
     return ranked.select("sale_date", F.col("rank").cast("int").alias("rank"), "product_id", "revenue")
 
 
 def top_bottom_products(log: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` best and ``k`` worst selling product ids by total units (ties by id)."""
-    units = sales(log).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
+    units = sales(log, LINE_ONLY).groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     top = top_k(units, [F.col("units").desc(), F.col("product_id").asc()], k).withColumn("tag", F.lit("top"))
     bottom = top_k(units, [F.col("units").asc(), F.col("product_id").asc()], k).withColumn("tag", F.lit("bottom"))
     return union_all(top, bottom).select("tag", F.col("rank").cast("int").alias("rank"), "product_id", "units")
@@ -297,32 +304,32 @@ def product_running_revenue(log: DataFrame) -> DataFrame:
     """
     from pyspark.sql import Window
 
-    daily = with_revenue(sales(log)).groupBy("product_id", "sale_date").agg(F.sum("revenue").cast("decimal(38,2)").alias("day_revenue"))
+    daily = with_revenue(sales(log, LINE_ONLY)).groupBy("product_id", "sale_date").agg(F.sum("revenue").cast("decimal(38,2)").alias("day_revenue"))
     w = Window.partitionBy("product_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("cumulative_revenue", F.sum("day_revenue").over(w).cast("decimal(38,2)"))
 
 
 def product_sale_lists(log: DataFrame) -> DataFrame:
     """Every quantity each product id was sold in, as one ascending list (repeats kept)."""
-    return sorted_collect(sales(log), "product_id", "quantity", "quantities")
+    return sorted_collect(sales(log, LINE_ONLY), "product_id", "quantity", "quantities")
 
 
 def product_name_variants(log: DataFrame) -> DataFrame:
     """Product ids sold under two or more exact name texts, with the sorted names."""
-    pairs = sales(log).select("product_id", "product").distinct()
+    pairs = sales(log, LINE_ONLY).select("product_id", "product").distinct()
     out = pairs.groupBy("product_id").agg(F.sort_array(F.collect_list("product")).alias("names"), F.count(F.lit(1)).alias("name_count"))
     return out.filter(F.col("name_count") >= 2)
 
 
 def duplicate_sale_lines(log: DataFrame) -> DataFrame:
     """Sale line texts delivered under two or more line ids, with the sorted ids."""
-    out = sales(log).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
+    out = sales(log, LINE_ONLY).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
     return out.filter(F.col("copies") >= 2)
 
 
 def product_price_changes(log: DataFrame) -> DataFrame:
     """Sales whose unit price differs from the previous sale of the same product (by time, then id)."""
-    s = sales(log).select("line_id", "product_id", "sold_at", "unit_price")
+    s = sales(log, LINE_ONLY).select("line_id", "product_id", "sold_at", "unit_price")
     prev = previous_value(s, "product_id", ["sold_at", "line_id"], "unit_price", "previous_price")
     changed = prev.filter(F.col("previous_price").isNotNull() & (F.col("unit_price") != F.col("previous_price")))
     return changed.select("line_id", "product_id", "sold_at", "previous_price", "unit_price")
@@ -330,7 +337,7 @@ def product_price_changes(log: DataFrame) -> DataFrame:
 
 def product_sale_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Selling bursts per product: sessions of sales separated by gaps longer than ``gap_minutes``."""
-    s = sales(log).select("line_id", "product_id", "sold_at", "quantity")
+    s = sales(log, LINE_ONLY).select("line_id", "product_id", "sold_at", "quantity")
     sessions = gap_sessions(s, "product_id", "sold_at", gap_minutes * 60, ["line_id"])
     return sessions.groupBy("product_id", "session_start").agg(
         F.max("sold_at").alias("session_end"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")
@@ -339,7 +346,7 @@ def product_sale_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Sales received more than ``threshold_seconds`` after they happened (sale time read as UTC)."""
-    s = sales(log)
+    s = sales(log, ("line_id", "received_at", "line"))
     sold_micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("sold_at"))
     delay = F.unix_micros("received_at") - sold_micros
     out = s.select(
@@ -354,19 +361,19 @@ def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 def offer_type_performance(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Lines, units, revenue and distinct products of offered products, per offer type."""
     types = offers.select("product_id", "offer_type").distinct()
-    joined = with_revenue(sales(log)).join(types, "product_id")
+    joined = with_revenue(sales(log, LINE_ONLY)).join(types, "product_id")
     return joined.groupBy("offer_type").agg(*_totals(), F.count_distinct("product_id").alias("products"))
 
 
 def sales_without_offer(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Sold product ids with no offers row (exact text), with their lines and units."""
-    s = anti_join(sales(log), offers, "product_id")
+    s = anti_join(sales(log, LINE_ONLY), offers, "product_id")
     return s.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
 
 
 def offers_without_sales(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Offers rows whose product never sold; the sold ids are reduced to distinct keys first."""
-    sold = sales(log).select("product_id").distinct()
+    sold = sales(log, LINE_ONLY).select("product_id").distinct()
     return anti_join(offers, sold, "product_id").select("product_id", "offer_type", "offer_value")
 
 
@@ -390,7 +397,7 @@ def offer_list_check(offers: DataFrame) -> DataFrame:
 
 def approx_distinct_products_daily(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact lines and estimated distinct product ids per sale date."""
-    s = sales(log).withColumn("sale_date", F.to_date("sold_at"))
+    s = sales(log, LINE_ONLY).withColumn("sale_date", F.to_date("sold_at"))
     return s.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("product_id", rsd).cast("double").alias("distinct_products")
     )
@@ -398,14 +405,14 @@ def approx_distinct_products_daily(log: DataFrame, rsd: float = 0.01) -> DataFra
 
 def approx_quantity_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of units per line for each sale date."""
-    s = sales(log).withColumn("sale_date", F.to_date("sold_at"))
+    s = sales(log, LINE_ONLY).withColumn("sale_date", F.to_date("sold_at"))
     q = approx_quantiles(s, "quantity", [0.5, 0.9, 0.99], by=["sale_date"], accuracy=accuracy, names=["q50", "q90", "q99"])
     return q.select("sale_date", F.col("_n").alias("lines"), "q50", "q90", "q99")
 
 
 def heavy_hitter_products(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Product ids carrying at least ``share`` of all sale lines, with their line counts."""
-    return heavy_hitters(sales(log), "product_id", share, "lines_estimate")
+    return heavy_hitters(sales(log, LINE_ONLY), "product_id", share, "lines_estimate")
 
 
 def sales_sample(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

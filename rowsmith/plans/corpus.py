@@ -138,6 +138,15 @@ def corpus_substring_search(lines: DataFrame, text: str = "Company") -> DataFram
     return substring_filter(lines, "value", text).select("line_id", "doc", "line_no")
 
 
+def corpus_repeated_lines(lines: DataFrame) -> DataFrame:
+    """Non-blank line texts found in two or more prose files, with how many files and rows carry
+    them (a de-duplication report; counts only, so a line repeated everywhere stays one row)."""
+    kept = lines.filter(~is_blank("value"))
+    per_doc = kept.groupBy("value", "doc").agg(F.count(F.lit(1)).alias("_n"))
+    out = per_doc.groupBy("value").agg(F.count(F.lit(1)).alias("docs"), F.sum("_n").cast("bigint").alias("occurrences"))
+    return out.filter(F.col("docs") >= 2)
+
+
 # ---------------------------------------------------------------- (spark, data_dir) entry points
 
 
@@ -191,3 +200,7 @@ def doc_text_stats_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_substring_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_substring_search(_lines(spark, data_dir))
+
+
+def corpus_repeated_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_repeated_lines(_lines(spark, data_dir))

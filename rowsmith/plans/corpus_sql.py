@@ -76,3 +76,9 @@ FROM corpus_lines GROUP BY doc
 CORPUS_SUBSTRING_SEARCH_SQL = """
 SELECT line_id, doc, line_no FROM corpus_lines WHERE contains(value, 'Company')
 """
+
+CORPUS_REPEATED_LINES_SQL = """
+SELECT value, count(DISTINCT doc) AS docs, count(*) AS occurrences FROM corpus_lines
+WHERE NOT """ + _BLANK + """
+GROUP BY value HAVING count(DISTINCT doc) >= 2
+"""

@@ -365,6 +365,26 @@ def offer_type_performance(log: DataFrame, offers: DataFrame) -> DataFrame:
     return joined.groupBy("offer_type").agg(*_totals(), F.count_distinct("product_id").alias("products"))
 
 
+# Offer-value bands: lower and upper bound (inclusive) and label, in increasing order.
+OFFER_VALUE_BANDS = [(1, 10, "1-10"), (11, 25, "11-25"), (26, 50, "26-50"), (51, 90, "51-90")]
+
+
+def offer_value_band(value: str = "offer_value"):
+    """Band label of an offer value; values outside every band (or missing) are ``other``."""
+    expr = F.when(F.col(value).isNull(), F.lit("other"))
+    for lo, hi, label in OFFER_VALUE_BANDS:
+        expr = expr.when(F.col(value).between(lo, hi), F.lit(label))
+    return expr.otherwise(F.lit("other"))
+
+
+def offer_value_bands(log: DataFrame, offers: DataFrame) -> DataFrame:
+    """Lines, units, revenue and distinct products of offered products per offer-value band; a
+    product offered in several bands counts in each, once per band."""
+    bands = offers.select("product_id", offer_value_band().alias("band")).distinct()
+    joined = with_revenue(sales(log, LINE_ONLY)).join(bands, "product_id")
+    return joined.groupBy("band").agg(*_totals(), F.count_distinct("product_id").alias("products"))
+
+
 def sales_without_offer(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Sold product ids with no offers row (exact text), with their lines and units."""
     s = anti_join(sales(log, LINE_ONLY), offers, "product_id")
@@ -557,3 +577,7 @@ def heavy_hitter_products_query(spark: SparkSession, data_dir: str) -> DataFrame
 
 def sales_sample_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales_sample(_log(spark, data_dir))
+
+
+def offer_value_bands_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return offer_value_bands(_log(spark, data_dir), _offers(spark, data_dir))

@@ -247,3 +247,16 @@ SELECT timezone('UTC', make_timestamp(start_us)) AS window_start,
 FROM _placed WHERE arrived_us <= start_us + 7200000000
 GROUP BY start_us
 """
+
+OFFER_VALUE_BANDS_SQL = SALES_CTE + """
+, _bands AS (
+    SELECT DISTINCT product_id,
+        CASE WHEN offer_value BETWEEN 1 AND 10 THEN '1-10' WHEN offer_value BETWEEN 11 AND 25 THEN '11-25'
+             WHEN offer_value BETWEEN 26 AND 50 THEN '26-50' WHEN offer_value BETWEEN 51 AND 90 THEN '51-90'
+             ELSE 'other' END AS band
+    FROM offers
+)
+SELECT b.band, count(*) AS lines, CAST(sum(s.quantity) AS BIGINT) AS quantity,
+    CAST(sum(s.revenue) AS DECIMAL(38,2)) AS revenue, count(DISTINCT s.product_id) AS products
+FROM sales s JOIN _bands b ON s.product_id = b.product_id GROUP BY b.band
+"""

@@ -63,6 +63,17 @@ def winery_province_counts(listing: DataFrame) -> DataFrame:
     )
 
 
+def winery_variety_points(listing: DataFrame) -> DataFrame:
+    """Per grape variety: wineries, mean of all-digit points and entries with a price."""
+    recs = winery_records(listing)
+    points = F.when(F.col("points").rlike("^[0-9]+$"), F.col("points").try_cast("double"))
+    return recs.groupBy("variety").agg(
+        F.count(F.lit(1)).alias("wineries"),
+        F.avg(points).alias("points_mean"),
+        F.count_if(F.col("price") != "").cast("bigint").alias("priced"),
+    )
+
+
 def _listing(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "winery_list")
 
@@ -73,3 +84,7 @@ def line_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winery_province_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return winery_province_counts(_listing(spark, data_dir))
+
+
+def winery_variety_points_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winery_variety_points(_listing(spark, data_dir))

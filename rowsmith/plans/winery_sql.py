@@ -26,3 +26,14 @@ SELECT country, province, count(*) AS wineries,
     CAST(count(*) FILTER (WHERE price <> '') AS BIGINT) AS priced
 FROM _records WHERE name <> 'name' GROUP BY country, province
 """
+
+WINERY_VARIETY_POINTS_SQL = f"""
+WITH _records AS (
+    SELECT {_value(1)} AS name, {_value(5)} AS variety, {_value(6)} AS points, {_value(7)} AS price
+    FROM winery_list WHERE regexp_matches(line, '{_RECORD}')
+)
+SELECT variety, count(*) AS wineries,
+    avg(CASE WHEN regexp_full_match(points, '[0-9]+') THEN CAST(points AS DOUBLE) END) AS points_mean,
+    CAST(count(*) FILTER (WHERE price <> '') AS BIGINT) AS priced
+FROM _records WHERE name <> 'name' GROUP BY variety
+"""

@@ -20,6 +20,8 @@ CASES = {
     "top_words_per_doc": (corpus.top_words_per_doc_query, corpus_sql.TOP_WORDS_PER_DOC_SQL),
     "doc_text_stats": (corpus.doc_text_stats_query, corpus_sql.DOC_TEXT_STATS_SQL),
     "corpus_substring_search": (corpus.corpus_substring_search_query, corpus_sql.CORPUS_SUBSTRING_SEARCH_SQL),
+    "corpus_repeated_lines": (corpus.corpus_repeated_lines_query, corpus_sql.CORPUS_REPEATED_LINES_SQL),
+    "winery_variety_points": (winery.winery_variety_points_query, winery_sql.WINERY_VARIETY_POINTS_SQL),
     "revenue_log_ingest": (revenue.revenue_log_ingest_query, revenue_sql.REVENUE_LOG_INGEST_SQL),
     "revenue_by_day": (revenue.revenue_by_day_query, revenue_sql.REVENUE_BY_DAY_SQL),
     "line_search": (winery.line_search_query, winery_sql.LINE_SEARCH_SQL),

@@ -32,6 +32,7 @@ CASES = {
     "sales_without_offer": (S.sales_without_offer_query, Q.SALES_WITHOUT_OFFER_SQL),
     "offers_without_sales": (S.offers_without_sales_query, Q.OFFERS_WITHOUT_SALES_SQL),
     "offer_list_check": (S.offer_list_check_query, Q.OFFER_LIST_CHECK_SQL),
+    "offer_value_bands": (S.offer_value_bands_query, Q.OFFER_VALUE_BANDS_SQL),
     "feed_file_summary": (S.feed_file_summary_query, Q.FEED_FILE_SUMMARY_SQL),
     "heavy_hitter_products": (S.heavy_hitter_products_query, Q.HEAVY_HITTER_PRODUCTS_SQL),
 }

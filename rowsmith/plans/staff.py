@@ -59,9 +59,26 @@ def extract(union: DataFrame, tag: str) -> DataFrame:
 
 
 def employee_extracts(a: DataFrame, b: DataFrame) -> DataFrame:
-    """The four tagged extracts (all, male, male_jan, short) of the union of both files."""
+    """The four tagged extracts (all, male, male_jan, short) of the union of both files.
+
+    One pass: each row is exploded into the tags whose test it meets, and the ``short`` copy
+    keeps only the contact columns.
+    """
     union = staff_union(a, b)
-    return union_all(*[extract(union, tag) for tag in EXTRACT_TAGS])
+    male = F.col("gender") == F.lit("M")
+    tags = F.array_compact(
+        F.array(
+            F.lit("all"),
+            F.when(male, F.lit("male")),
+            F.when(male & (F.col("short_month") == F.lit("Jan")), F.lit("male_jan")),
+            F.lit("short"),
+        )
+    )
+    tagged = union.select(F.explode(tags).alias("tag"), *STAFF_COLUMNS)
+    is_short = F.col("tag") == F.lit("short")
+    return tagged.select(
+        "tag", *[F.col(c) if c in SHORT_COLUMNS else F.when(~is_short, F.col(c)).alias(c) for c in STAFF_COLUMNS]
+    )
 
 
 def write_employee_extracts(a: DataFrame, b: DataFrame, path: str, headers: dict[str, list[str]] | None = None) -> None:

@@ -6,6 +6,7 @@ from rowsmith.functions.parsing import (
     cast_value,
     date_part,
     decimal_text,
+    epoch_micros,
     epoch_seconds,
     field,
     first_match,
@@ -17,6 +18,7 @@ from rowsmith.functions.parsing import (
     round_ratio,
     split_fields,
     strict_timestamp_ntz,
+    utc_instant,
 )
 from rowsmith.functions.text import (
     ASCII_WORD,
@@ -37,6 +39,7 @@ __all__ = [
     "char_length",
     "date_part",
     "decimal_text",
+    "epoch_micros",
     "epoch_seconds",
     "field",
     "first_match",
@@ -53,6 +56,7 @@ __all__ = [
     "split_fields",
     "strict_timestamp_ntz",
     "strip_blank",
+    "utc_instant",
     "word_count_line",
     "words",
 ]

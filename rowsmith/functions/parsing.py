@@ -53,10 +53,26 @@ def parse_timestamp(text: Column | str, fmt: str = SALE_TIME_FORMAT) -> Column:
     return F.try_to_timestamp(_col(text), F.lit(fmt))
 
 
+def utc_instant(ts: Column | str) -> Column:
+    """A zone-less timestamp read as UTC wall-clock time, as an instant.
+
+    Built from the wall-clock fields with an explicit UTC zone, so the result does not depend on
+    the session time zone (a cast would read the value in the session's zone).
+    """
+    c = _col(ts)
+    return F.make_timestamp(
+        F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.minute(c), F.date_part(F.lit("SECOND"), c), F.lit("UTC")
+    )
+
+
+def epoch_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a zone-less timestamp (read as UTC)."""
+    return F.unix_micros(utc_instant(ts))
+
+
 def epoch_seconds(ts: Column | str) -> Column:
     """Whole seconds since 1970-01-01 00:00 of a zone-less timestamp, rounded down."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts))
-    return F.floor(micros / F.lit(1_000_000)).cast("bigint")
+    return F.floor(epoch_micros(ts) / F.lit(1_000_000)).cast("bigint")
 
 
 def from_epoch_seconds(seconds: Column | str) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.format import iso_format
+from rowsmith.functions.parsing import epoch_micros
 from rowsmith.session import checkpoint_root
 
 # First timestamp-shaped text in a line: date, space, hh:mm:ss, any one character, six digits.
@@ -65,7 +66,7 @@ def _materialize(df: DataFrame) -> DataFrame:
 
 def hour_bucket(ts: Column | str) -> Column:
     """Whole-hour bucket number of a zone-less timestamp (used to split hot keys)."""
-    return F.floor(F.timestamp_diff("HOUR", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), _col(ts)))
+    return F.floor(epoch_micros(_col(ts)) / F.lit(3_600_000_000)).cast("bigint")
 
 
 def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, ts: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.format import format_line, iso_format
-from rowsmith.functions.parsing import all_digits, field, line_revenue, split_fields, strict_timestamp_ntz
+from rowsmith.functions.parsing import all_digits, epoch_micros, field, line_revenue, split_fields, strict_timestamp_ntz
 from rowsmith.operators.aggregates import sorted_collect, top_k, top_k_per_group
 from rowsmith.operators.relational import anti_join, semi_join, tagged_split, union_all
 from rowsmith.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
@@ -347,7 +347,7 @@ def product_sale_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Sales received more than ``threshold_seconds`` after they happened (sale time read as UTC)."""
     s = sales(log, ("line_id", "received_at", "line"))
-    sold_micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("sold_at"))
+    sold_micros = epoch_micros("sold_at")
     delay = F.unix_micros("received_at") - sold_micros
     out = s.select(
         "line_id", "product_id", F.timestamp_micros(sold_micros).alias("sold_at"), "received_at", delay.alias("_delay")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from rowsmith.functions.parsing import line_revenue
+from rowsmith.functions.parsing import line_revenue, utc_instant
 from rowsmith.plans.sales import SALE_COLUMNS, check_purchase_lines
 from rowsmith.streaming.tables import write_batch
 
@@ -78,8 +78,7 @@ def start_running_product_totals(stream: DataFrame, changes_path: str, checkpoin
 
 def sale_instant(sold_at: str = "sold_at"):
     """A zone-less sale time read as UTC, as an instant."""
-    micros = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col(sold_at))
-    return F.timestamp_micros(micros)
+    return utc_instant(sold_at)
 
 
 def windowed_sales(stream: DataFrame, size: str = "1 hour", slide: str = "30 minutes", lateness: str = "1 hour") -> DataFrame:

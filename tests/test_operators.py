@@ -232,3 +232,23 @@ def test_word_count_report_agrees_with_the_separate_counters(spark):
     assert (report["words"], report["word_lengths"], report["empty_lines"]) == tuple(counters)
     assert (report["length_count"], report["length_sum"], report["length_min"], report["length_max"]) == tuple(dist)[:4]
     assert report["length_mean"] == dist["mean"]
+
+
+def test_time_arithmetic_ignores_the_session_zone(spark):
+    from rowsmith.plans.sales import late_arrivals
+
+    # Made-up log lines: a sale received two hours after it happened, and one on time.
+    rows = [
+        (1, "s/a", dt.datetime(2018, 10, 6, 14, 0, 0, tzinfo=dt.timezone.utc), "100\t2018-10-06 12:00:00.000000\tx\t5\t1"),
+        (2, "s/a", dt.datetime(2018, 10, 6, 12, 10, 0, tzinfo=dt.timezone.utc), "100\t2018-10-06 12:00:00.000000\tx\t5\t1"),
+    ]
+    log = spark.createDataFrame(rows, "line_id long, feed string, received_at timestamp, line string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = [(r["line_id"], r["delay_seconds"]) for r in late_arrivals(log).collect()]
+        secs = spark.createDataFrame([("2018-10-06 12:30:00",)], "s string").select(epoch_seconds(F.col("s").cast("timestamp_ntz"))).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [(1, 7200)]
+    assert secs == 1538829000

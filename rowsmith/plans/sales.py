@@ -95,11 +95,25 @@ ALL_RAW = ("line_id", "feed", "received_at", "line")
 def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
     """Typed sales: one row per valid distinct ``line_id``, with the ``raw`` log columns kept.
 
-    Copies are dropped first, so validation and typing run once per line and in parallel over
-    the shuffled partitions, however the input files are laid out.
+    Copies are dropped first. A line is valid when it matches the whole-line pattern and its
+    time is real, which is exactly when :func:`check_purchase_lines` finds no reason; this
+    compact test keeps the generated code small, and the rule-by-rule reasons are computed only
+    by the jobs that report them.
     """
     distinct = distinct_lines(log.select(*raw))
-    return check_purchase_lines(distinct).filter(F.col("reason").isNull()).drop("reason")
+    parts = split_fields(F.coalesce(F.col("line"), F.lit("")), "\t")
+    parsed = distinct.select(*raw, parts.alias("_f"))
+    f = F.col("_f")
+    sold_at = field(f, 1).try_cast("timestamp_ntz")
+    valid = F.coalesce(F.col("line"), F.lit("")).rlike(VALID_SALE_LINE) & sold_at.isNotNull()
+    return parsed.filter(valid).select(
+        *raw,
+        field(f, 0).alias("product_id"),
+        sold_at.alias("sold_at"),
+        field(f, 2).alias("product"),
+        field(f, 3).try_cast("decimal(18,2)").alias("unit_price"),
+        field(f, 4).try_cast("bigint").alias("quantity"),
+    )
 
 
 def with_revenue(df: DataFrame) -> DataFrame:

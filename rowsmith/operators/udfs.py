@@ -53,7 +53,3 @@ def composite_transform(*steps: Callable[[DataFrame], DataFrame]) -> Callable[[D
 
     return run
 
-
-def column(name: str) -> Column:
-    """Shorthand for ``F.col`` used in composed steps."""
-    return F.col(name)

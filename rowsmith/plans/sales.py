@@ -19,7 +19,7 @@ from rowsmith.functions.format import format_line, iso_format
 from rowsmith.functions.parsing import all_digits, epoch_micros, field, line_revenue, split_fields, strict_timestamp_ntz
 from rowsmith.operators.aggregates import sorted_collect, top_k, top_k_per_group
 from rowsmith.operators.relational import anti_join, semi_join, tagged_split, union_all
-from rowsmith.operators.sketches import approx_distinct, approx_quantiles, heavy_hitters
+from rowsmith.operators.sketches import approx_quantiles, heavy_hitters
 from rowsmith.operators.windows import event_time, gap_sessions, previous_value, sliding_window, window_count
 from rowsmith.sources.sinks import header_sink, text_sink
 from rowsmith.sources.tables import read_table
@@ -92,6 +92,12 @@ LINE_ONLY = ("line_id", "line")
 ALL_RAW = ("line_id", "feed", "received_at", "line")
 
 
+def is_valid_sale_line(line: str = "line"):
+    """True when a raw line is a valid sale: the whole-line pattern matches and the time is real."""
+    text = F.coalesce(F.col(line), F.lit(""))
+    return text.rlike(VALID_SALE_LINE) & field(split_fields(text, "\t"), 1).try_cast("timestamp_ntz").isNotNull()
+
+
 def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
     """Typed sales: one row per valid distinct ``line_id``, with the ``raw`` log columns kept.
 
@@ -121,10 +127,6 @@ def with_revenue(df: DataFrame) -> DataFrame:
     return df.withColumn("revenue", line_revenue("unit_price", "quantity")).withColumn("sale_date", F.to_date("sold_at"))
 
 
-def _sales_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sales(read_table(spark, data_dir, "purchase_log"))
-
-
 def _totals(prefix: str = "") -> list:
     return [
         F.count(F.lit(1)).alias(f"{prefix}lines"),
@@ -169,10 +171,9 @@ def feed_file_summary(log: DataFrame) -> DataFrame:
     Two partial aggregations, per (feed, line_id) and then per feed, so no separate
     de-duplication pass is needed.
     """
-    checked = check_purchase_lines(log.select("feed", "line_id", "received_at", "line"))
-    per_line = checked.groupBy("feed", "line_id").agg(
+    per_line = log.groupBy("feed", "line_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.max(F.col("reason").isNull().cast("int")).alias("ok"),
+        F.max(is_valid_sale_line().cast("int")).alias("ok"),
         F.min("received_at").alias("lo"),
         F.max("received_at").alias("hi"),
     )

@@ -120,3 +120,49 @@ def test_winery_csv_edge_cases(spark):
         1: ('Say "hi"', "US", "California", "", "Zin", "x", ""),
         6: ("", "", "", "", "", "", ""),
     }
+
+
+def _python_revenue_reason(line: str | None) -> str | None:
+    """The revenue-feed rules written out in plain Python, for comparison."""
+    f = (line or "").split(",")
+    if len(f) != 4:
+        return "field_count"
+    number = re.compile(r"[0-9]+(\.[0-9]+)?")
+    if not number.fullmatch(f[2]):
+        return "bad_quantity"
+    if not number.fullmatch(f[3]):
+        return "bad_rate"
+    return None
+
+
+# Made-up revenue-feed lines: commas in names, odd numbers, blanks.
+REVENUE_LINES = [
+    "2018-10-08 02:29:55,Crème Brûlée Jar,6,188.00",
+    "2018-10-08 02:29:55,Tea, Green,6,188.00",
+    "2018-10-08 02:29:55,Cup,1.5,2",
+    "2018-10-08 02:29:55,Cup,6,",
+    "2018-10-08 02:29:55,Cup,6,n/a",
+    "2018-10-08 02:29:55,Cup,6,1e3",
+    "2018-10-08 02:29:55,Cup,6,12,5",
+    "2018-10-08 02:29:55,Cup,-6,1.00",
+    "2018-10-08 02:29:55,Cup,.5,1.00",
+    "",
+    None,
+]
+
+
+def test_revenue_line_rules_match_plain_python(spark):
+    from decimal import Decimal
+
+    from rowsmith.plans import revenue
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(REVENUE_LINES)], "line_id long, line string")
+    got = {r["line_id"]: r["reason"] for r in revenue.check_revenue_lines(df).collect()}
+    assert got == {i: _python_revenue_reason(v) for i, v in enumerate(REVENUE_LINES)}
+    typed = {r["line_id"]: r["revenue"] for r in revenue.revenue_log_ingest(df).collect()}
+    expected = {}
+    for i, v in enumerate(REVENUE_LINES):
+        if _python_revenue_reason(v) is None:
+            f = v.split(",")
+            expected[i] = Decimal(f[2]) * Decimal(f[3])
+    assert typed == expected

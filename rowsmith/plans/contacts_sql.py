@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the contact-list jobs."""
+"""SQL (DuckDB dialect) stating what the contact-list jobs return."""
 
 CONTACT_DIRECTORY_SQL = """
 WITH names AS (SELECT name FROM contact_emails UNION SELECT name FROM contact_phones)

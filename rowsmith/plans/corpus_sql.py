@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the prose-corpus jobs, used to test them."""
+"""SQL (DuckDB dialect) stating what the prose-corpus jobs return, used to test them."""
 
 # Words: maximal runs of Unicode letters, Unicode digits, underscore or apostrophe.
 _WORDS = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the revenue-feed jobs that need no Unicode folding."""
+"""SQL (DuckDB dialect) stating what the revenue-feed jobs that need no Unicode folding return."""
 
 REVENUE_CTE = r"""
 WITH _split AS (

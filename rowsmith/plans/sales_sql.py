@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the point-of-sale jobs, used to test them.
+"""SQL (DuckDB dialect) stating what the point-of-sale jobs return, used to test them.
 
 Each constant states in plain SQL what the job of the same name in :mod:`rowsmith.plans.sales`
 returns, over tables registered as views under their own names.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the flower-measurement jobs."""
+"""SQL (DuckDB dialect) stating what the flower-measurement jobs return."""
 
 CLASS_MEAN_SQL = """
 SELECT class, avg(sepal_width) AS sepal_width_mean FROM specimens

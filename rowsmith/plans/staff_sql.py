@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the employee-file jobs."""
+"""SQL (DuckDB dialect) stating what the employee-file jobs return."""
 
 from rowsmith.plans.staff import SHORT_COLUMNS, STAFF_COLUMNS
 

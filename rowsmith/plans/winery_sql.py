@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the winery-listing jobs."""
+"""SQL (DuckDB dialect) stating what the winery-listing jobs return."""
 
 LINE_SEARCH_SQL = """
 SELECT line_id, line FROM winery_list WHERE contains(line, 'California')

@@ -1,4 +1,4 @@
-"""Corpus, revenue, winery, staff, specimen and contact jobs against their reference SQL."""
+"""Corpus, revenue, winery, staff, specimen and contact jobs against SQL statements of what they return."""
 
 import os
 
@@ -45,7 +45,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     data_dir = os.path.join(data_root(), folder)
     fn, sql = CASES[name]
     assert_same(fn(spark, data_dir), duck(data_dir), sql)

@@ -1,4 +1,4 @@
-"""Point-of-sale jobs against their reference SQL on the sf0.01 and odd tables."""
+"""Point-of-sale jobs against SQL statements of what they return on the sf0.01 and odd tables."""
 
 import pytest
 
@@ -40,7 +40,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_sql_statement(spark, name, folder):
     import os
 
     from tests.conftest import data_root

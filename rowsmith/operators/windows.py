@@ -16,8 +16,9 @@ from rowsmith.functions.format import iso_format
 from rowsmith.functions.parsing import epoch_micros
 from rowsmith.session import checkpoint_root
 
-# First timestamp-shaped text in a line: date, space, hh:mm:ss, any one character, six digits.
-EVENT_TIME_PATTERN = r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{6}"
+# First timestamp-shaped text in a line: date, space, hh:mm:ss, any one character (line breaks
+# included, hence the (?s) flag), six digits.
+EVENT_TIME_PATTERN = r"(?s)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{6}"
 
 
 def _col(c: Column | str) -> Column:

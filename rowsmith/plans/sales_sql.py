@@ -56,7 +56,7 @@ WHERE quantity >= 90 AND product_id IN (SELECT product_id FROM offers)
 HOURLY_SALES_SQL = SALES_CTE + r"""
 , _stamped AS (
     SELECT try_strptime(substr(regexp_extract(line,
-        '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{6}', 0), 1, 19), '%Y-%m-%d %H:%M:%S') AS t
+        '(?s)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}.[0-9]{6}', 0), 1, 19), '%Y-%m-%d %H:%M:%S') AS t
     FROM _distinct
 ), _windows AS (
     SELECT make_timestamp((epoch_us(t) // 1800000000 - k) * 1800000000) AS window_start

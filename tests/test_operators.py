@@ -252,3 +252,9 @@ def test_time_arithmetic_ignores_the_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert got == [(1, 7200)]
     assert secs == 1538829000
+
+
+def test_event_time_separator_may_be_any_character(spark):
+    rows = [("2018-10-06 12:30:00\n123456",), ("x 2018-10-06 12:30:00\r123456 y",)]
+    got = [r["event_time"] for r in event_time(spark.createDataFrame(rows, "line string"), "line").collect()]
+    assert got == [dt.datetime(2018, 10, 6, 12, 30)] * 2

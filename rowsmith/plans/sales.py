@@ -373,11 +373,27 @@ def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 # ---------------------------------------------------------------- offers
 
 
+def _per_product(log: DataFrame) -> DataFrame:
+    """Lines, units and revenue per product id: the small table the offer jobs join, so no sale
+    line (and no hot product) is ever joined row by row."""
+    return with_revenue(sales(log, LINE_ONLY)).groupBy("product_id").agg(*_totals())
+
+
+def _offer_totals(per_product: DataFrame, labels: DataFrame, label: str) -> DataFrame:
+    """Sum per-product figures per offer label; (product, label) pairs are distinct."""
+    joined = per_product.join(labels, "product_id")
+    return joined.groupBy(label).agg(
+        F.sum("lines").cast("bigint").alias("lines"),
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("products"),
+    )
+
+
 def offer_type_performance(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Lines, units, revenue and distinct products of offered products, per offer type."""
     types = offers.select("product_id", "offer_type").distinct()
-    joined = with_revenue(sales(log, LINE_ONLY)).join(types, "product_id")
-    return joined.groupBy("offer_type").agg(*_totals(), F.count_distinct("product_id").alias("products"))
+    return _offer_totals(_per_product(log), types, "offer_type")
 
 
 # Offer-value bands: lower and upper bound (inclusive) and label, in increasing order.
@@ -396,14 +412,16 @@ def offer_value_bands(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Lines, units, revenue and distinct products of offered products per offer-value band; a
     product offered in several bands counts in each, once per band."""
     bands = offers.select("product_id", offer_value_band().alias("band")).distinct()
-    joined = with_revenue(sales(log, LINE_ONLY)).join(bands, "product_id")
-    return joined.groupBy("band").agg(*_totals(), F.count_distinct("product_id").alias("products"))
+    return _offer_totals(_per_product(log), bands, "band")
 
 
 def sales_without_offer(log: DataFrame, offers: DataFrame) -> DataFrame:
-    """Sold product ids with no offers row (exact text), with their lines and units."""
-    s = anti_join(sales(log, LINE_ONLY), offers, "product_id")
-    return s.groupBy("product_id").agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity"))
+    """Sold product ids with no offers row (exact text), with their lines and units; the sales
+    are reduced to one row per product before the anti join."""
+    per_product = sales(log, LINE_ONLY).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")
+    )
+    return anti_join(per_product, offers, "product_id")
 
 
 def offers_without_sales(log: DataFrame, offers: DataFrame) -> DataFrame:

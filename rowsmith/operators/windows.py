@@ -65,21 +65,29 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def time_bucket(ts: Column | str, seconds: int = 3600) -> Column:
+    """Bucket number of a zone-less timestamp in buckets of ``seconds`` (used to split hot keys)."""
+    return F.floor(epoch_micros(_col(ts)) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
 def hour_bucket(ts: Column | str) -> Column:
-    """Whole-hour bucket number of a zone-less timestamp (used to split hot keys)."""
-    return F.floor(epoch_micros(_col(ts)) / F.lit(3_600_000_000)).cast("bigint")
+    """Whole-hour bucket number of a zone-less timestamp."""
+    return time_bucket(ts, 3600)
 
 
-def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, ts: str | None = None) -> DataFrame:
+def previous_value(
+    df: DataFrame, key: str, order: Sequence[str], value: str, out: str, ts: str | None = None, bucket_seconds: int = 3600
+) -> DataFrame:
     """Add ``out``: ``value`` of the row just before this one within ``key``, ordered by ``order``.
 
-    The look-back runs per (key, hour bucket of ``ts``). The first row of a bucket takes the last
+    The look-back runs per (key, time bucket of ``ts``; ``bucket_seconds`` wide, an hour by
+    default, narrower for keys that are very hot within an hour). The first row of a bucket takes the last
     value of the key's previous non-empty bucket from a per-(key, bucket) summary. The summary is
     taken from the window's output, which is already partitioned by (key, bucket), so only the
     small summary moves; the join back needs no shuffle of the rows.
     """
     ts = ts or order[0]
-    b = df.withColumn("_bucket", hour_bucket(ts))
+    b = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = _materialize(b.withColumn("_rn", F.row_number().over(w)).withColumn(out, F.lag(value).over(w)))
     last = local.groupBy(key, "_bucket").agg(F.max_by(F.col(value), F.col("_rn")).alias("_last"))
@@ -88,16 +96,19 @@ def previous_value(df: DataFrame, key: str, order: Sequence[str], value: str, ou
     return joined.withColumn(out, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col(out))).drop("_rn", "_carry", "_bucket")
 
 
-def gap_sessions(df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: Sequence[str] = ()) -> DataFrame:
+def gap_sessions(
+    df: DataFrame, key: str, ts: str, gap_seconds: int, tiebreak: Sequence[str] = (), bucket_seconds: int = 3600
+) -> DataFrame:
     """Add ``session_start``: the first time of the gap session each row belongs to.
 
     Within a key, rows ordered by ``ts`` stay in one session while each is at most
     ``gap_seconds`` after the previous one; a longer gap starts a new session. Equal times are
-    always in one session. Rows are processed per (key, hour bucket); a session open at a
-    bucket's start is carried in from the small per-bucket summary of earlier buckets.
+    always in one session. Rows are processed per (key, time bucket of ``bucket_seconds``); a
+    session open at a bucket's start is carried in from the small per-bucket summary of earlier
+    buckets.
     """
     order = [ts, *tiebreak]
-    b = df.withColumn("_bucket", hour_bucket(ts))
+    b = df.withColumn("_bucket", time_bucket(ts, bucket_seconds))
     w = Window.partitionBy(key, "_bucket").orderBy(*order)
     local = _materialize(b.withColumn("_rn", F.row_number().over(w)).withColumn("_prev_ts", F.lag(ts).over(w)))
     summary = local.groupBy(key, "_bucket").agg(F.min(ts).alias("_first"), F.max(ts).alias("_last"))

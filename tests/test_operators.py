@@ -258,3 +258,15 @@ def test_event_time_separator_may_be_any_character(spark):
     rows = [("2018-10-06 12:30:00\n123456",), ("x 2018-10-06 12:30:00\r123456 y",)]
     got = [r["event_time"] for r in event_time(spark.createDataFrame(rows, "line string"), "line").collect()]
     assert got == [dt.datetime(2018, 10, 6, 12, 30)] * 2
+
+
+def test_lookback_and_sessions_do_not_depend_on_bucket_width(spark):
+    rows = _random_sales(n=1500, seed=5)
+    df = spark.createDataFrame(rows, "rid long, k string, ts timestamp_ntz, v int").repartition(3)
+    expected_prev = _brute_previous(rows)
+    hourly = {r["rid"]: r["session_start"] for r in gap_sessions(df, "k", "ts", 1800, ["rid"]).collect()}
+    for width in (60, 900, 86400):
+        got = {r["rid"]: r["prev"] for r in previous_value(df, "k", ["ts", "rid"], "v", "prev", bucket_seconds=width).collect()}
+        assert got == expected_prev
+        sessions = {r["rid"]: r["session_start"] for r in gap_sessions(df, "k", "ts", 1800, ["rid"], bucket_seconds=width).collect()}
+        assert sessions == hourly

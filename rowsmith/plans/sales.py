@@ -106,6 +106,8 @@ def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
     compact test keeps the generated code small, and the rule-by-rule reasons are computed only
     by the jobs that report them.
     """
+    if "line_id" not in raw or "line" not in raw:
+        raise ValueError(f"raw columns must include line_id and line, got {raw}")
     distinct = distinct_lines(log.select(*raw))
     parts = split_fields(F.coalesce(F.col("line"), F.lit("")), "\t")
     parsed = distinct.select(*raw, parts.alias("_f"))
@@ -370,6 +372,18 @@ def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     return out.select("line_id", "product_id", "sold_at", "received_at", F.floor(F.col("_delay") / F.lit(1_000_000)).cast("bigint").alias("delay_seconds"))
 
 
+def late_arrivals_by_store(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
+    """Per store (feed text before its first '/'): sales, sales received more than
+    ``threshold_seconds`` after they happened, and their share, to find slow uploaders."""
+    s = sales(log, ALL_RAW)
+    delay = F.unix_micros("received_at") - epoch_micros("sold_at")
+    late = (delay > F.lit(threshold_seconds * 1_000_000)).cast("int")
+    per_store = s.groupBy(F.substring_index("feed", "/", 1).alias("store")).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum(late).cast("bigint").alias("late_lines")
+    )
+    return per_store.withColumn("late_share", F.col("late_lines") / F.col("lines"))
+
+
 # ---------------------------------------------------------------- offers
 
 
@@ -614,3 +628,7 @@ def sales_sample_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offer_value_bands_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return offer_value_bands(_log(spark, data_dir), _offers(spark, data_dir))
+
+
+def late_arrivals_by_store_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return late_arrivals_by_store(_log(spark, data_dir))

@@ -260,3 +260,10 @@ SELECT b.band, count(*) AS lines, CAST(sum(s.quantity) AS BIGINT) AS quantity,
     CAST(sum(s.revenue) AS DECIMAL(38,2)) AS revenue, count(DISTINCT s.product_id) AS products
 FROM sales s JOIN _bands b ON s.product_id = b.product_id GROUP BY b.band
 """
+
+LATE_ARRIVALS_BY_STORE_SQL = SALES_CTE + """
+SELECT split_part(feed, '/', 1) AS store, count(*) AS lines,
+    CAST(count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sold_at) > 3600000000) AS BIGINT) AS late_lines,
+    count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sold_at) > 3600000000) / count(*) AS late_share
+FROM sales GROUP BY 1
+"""

@@ -166,3 +166,16 @@ def test_revenue_line_rules_match_plain_python(spark):
             f = v.split(",")
             expected[i] = Decimal(f[2]) * Decimal(f[3])
     assert typed == expected
+
+
+def test_same_text_under_two_ids_in_one_feed_counts_twice(spark):
+    from rowsmith.plans.sales import late_arrivals_by_store
+
+    line = "100007\t2018-10-06 12:30:00.000000\tx\t2742\t5"
+    late = dt.datetime(2018, 10, 6, 15, 0)
+    rows = [(1, "store9/a.tsv", late, line), (2, "store9/a.tsv", late, line), (2, "store9/a.tsv", late, line)]
+    log = spark.createDataFrame(rows, "line_id long, feed string, received_at timestamp, line string")
+    got = [tuple(r) for r in late_arrivals_by_store(log).collect()]
+    assert got == [("store9", 2, 2, 1.0)]
+    with pytest.raises(ValueError):
+        sales.sales(log, ("feed", "line"))

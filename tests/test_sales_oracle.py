@@ -28,6 +28,7 @@ CASES = {
     "product_price_changes": (S.product_price_changes_query, Q.PRODUCT_PRICE_CHANGES_SQL),
     "product_sale_sessions": (S.product_sale_sessions_query, Q.PRODUCT_SALE_SESSIONS_SQL),
     "late_arrivals": (S.late_arrivals_query, Q.LATE_ARRIVALS_SQL),
+    "late_arrivals_by_store": (S.late_arrivals_by_store_query, Q.LATE_ARRIVALS_BY_STORE_SQL),
     "offer_type_performance": (S.offer_type_performance_query, Q.OFFER_TYPE_PERFORMANCE_SQL),
     "sales_without_offer": (S.sales_without_offer_query, Q.SALES_WITHOUT_OFFER_SQL),
     "offers_without_sales": (S.offers_without_sales_query, Q.OFFERS_WITHOUT_SALES_SQL),

@@ -186,3 +186,21 @@ def test_writers_produce_their_formats(spark, sf_dir):
     tiers = sales.seller_tiers(log)
     sales.write_seller_tiers(tiers, f"{out}/tiers")
     assert sorted(f for f in os.listdir(f"{out}/tiers") if not f.startswith((".", "_"))) == ["tag=poor", "tag=top"]
+
+
+def test_batch_ingest_rerun_leaves_tables_unchanged(spark, sf_dir):
+    out = tempfile.mkdtemp(prefix="rowsmith-ingest-")
+    log = read_table(spark, sf_dir, "purchase_log")
+
+    def snapshot():
+        typed = sorted(map(tuple, spark.read.parquet(f"{out}/sales").collect()), key=repr)
+        bad = sorted(map(tuple, spark.read.parquet(f"{out}/quarantine").collect()), key=repr)
+        return typed, bad
+
+    sales.write_purchase_ingest(log, f"{out}/sales", f"{out}/quarantine")
+    first = snapshot()
+    sales.write_purchase_ingest(log, f"{out}/sales", f"{out}/quarantine")
+    assert snapshot() == first
+    distinct = duck(sf_dir).execute("SELECT count(DISTINCT line_id) FROM purchase_log").fetchone()[0]
+    assert len(first[0]) + len(first[1]) == distinct
+    assert sorted(os.listdir(f"{out}/sales"))[0].startswith(("_", ".", "sale_date="))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every job here assumes: ANSI SQL, UTC session clock, adaptive execution.
@@ -38,12 +40,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and intermediate tables.
 
     Reads ``spark.checkpoint.dir`` from the session. Jobs that cut lineage or keep streaming
-    progress write below it, so the folder must be on storage every executor can reach.
+    progress write below it, so the folder must be on storage every executor can reach. A local
+    session without the setting gets a temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root, current = spark.conf.get("spark.checkpoint.dir", None), spark.sparkContext.getCheckpointDir()
+    if not root and current:
+        return current.rstrip("/")
+    if not root and spark.sparkContext.master.split("[")[0] == "local":
+        root = tempfile.mkdtemp(prefix="rowsmith-checkpoint-")
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(root)
+    if not current:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")

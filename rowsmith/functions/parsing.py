@@ -8,7 +8,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Shape of a sale time: yyyy-MM-dd HH:mm:ss.SSSSSS, exactly.
-SALE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}$"
+SALE_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\z"
 SALE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
@@ -34,12 +34,12 @@ def last_field(parts: Column) -> Column:
 def all_digits(text: Column | str, max_digits: int | None = None) -> Column:
     """True when the text is one or more ASCII digits (and at most ``max_digits`` of them)."""
     upper = "" if max_digits is None else str(max_digits)
-    return _col(text).rlike(f"^[0-9]{{1,{upper}}}$")
+    return _col(text).rlike(rf"^[0-9]{{1,{upper}}}\z")
 
 
 def decimal_text(text: Column | str) -> Column:
     """True for digits with an optional dot and more digits (``12``, ``12.5``); no sign or exponent."""
-    return _col(text).rlike(r"^[0-9]+(\.[0-9]+)?$")
+    return _col(text).rlike(r"^[0-9]+(\.[0-9]+)?\z")
 
 
 def strict_timestamp_ntz(text: Column | str, shape: str = SALE_TIME_SHAPE) -> Column:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import unicodedata
 
 import pandas as pd
 from pyspark.sql import Column
@@ -46,12 +45,6 @@ def char_length(text: Column | str) -> Column:
     return F.length(F.col(text) if isinstance(text, str) else text)
 
 
-def _fold_one(value):
-    if value is None:
-        return None
-    return unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
-
-
 @pandas_udf(StringType())
 def ascii_fold(names: pd.Series) -> pd.Series:
     """NFKD-decompose and drop every non-ASCII character (``Crème`` -> ``Creme``, ``ﬁ`` -> ``fi``).
@@ -59,4 +52,9 @@ def ascii_fold(names: pd.Series) -> pd.Series:
     Spark has no Unicode normalisation function, so this is the one vectorised Python step;
     callers apply it to distinct values only, after any aggregation.
     """
-    return names.map(_fold_one)
+    import unicodedata  # workers get this function alone, without its module
+
+    def fold(value):
+        return None if value is None else unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode("ascii")
+
+    return names.map(fold)

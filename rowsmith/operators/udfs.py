@@ -7,23 +7,18 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import DataType, StructType
 
 
 def map_udf(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
-    """Wrap a one-value-in, one-value-out Python function as a vectorised column function.
+    """Wrap a one-value-in, one-value-out Python function as a column function.
+
+    Values travel in Arrow batches and arrive as Python values: NULL as None, integers unrounded.
 
     Prefer a built-in column expression; use this only for logic Spark cannot express.
     """
 
-    @pandas_udf(return_type)
-    def apply(*series: pd.Series) -> pd.Series:
-        if len(series) == 1:
-            return series[0].map(fn)
-        return pd.Series([fn(*vals) for vals in zip(*series)])
-
-    return apply
+    return F.udf(fn, return_type, useArrow=True)
 
 
 def flat_map_udtf(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: StructType | str, cols: list[str] | None = None, **kwargs) -> DataFrame:

@@ -17,7 +17,7 @@ from rowsmith.sources.sinks import json_sink
 from rowsmith.sources.tables import read_table
 
 # Shape of the feed's sale time: yyyy-MM-dd HH:mm:ss.
-FEED_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+FEED_TIME_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def check_revenue_lines(log: DataFrame) -> DataFrame:
@@ -30,6 +30,8 @@ def check_revenue_lines(log: DataFrame) -> DataFrame:
     ok = reason.isNull()
     quantity = F.when(ok, qty.try_cast("decimal(18,2)"))
     price = F.when(ok, rate.try_cast("decimal(18,2)"))
+    # Only the two columns are rounded to cents; revenue comes from the numbers as written.
+    revenue = F.when(ok, qty.try_cast("decimal(24,6)") * rate.try_cast("decimal(24,6)"))
     return log.select(
         "line_id",
         "line",
@@ -37,7 +39,7 @@ def check_revenue_lines(log: DataFrame) -> DataFrame:
         F.when(ok, product).alias("product"),
         quantity.alias("quantity"),
         price.alias("rate"),
-        (quantity * price).cast("decimal(38,4)").alias("revenue"),
+        revenue.cast("decimal(38,4)").alias("revenue"),
         reason.alias("reason"),
     )
 

@@ -35,7 +35,7 @@ SALE_COLUMNS = ["line_id", "feed", "received_at", "product_id", "sold_at", "prod
 
 # A line passing every rule but the real-time check, in one pattern: the common case costs one match.
 VALID_SALE_LINE = (
-    r"^[0-9]+\t[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\t[^\t]*\t[0-9]+\t[0-9]+$"
+    r"^[0-9]+\t[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{6}\t[^\t]*\t[0-9]+\t[0-9]+\z"
 )
 
 

@@ -23,8 +23,6 @@ MEASURES = ["sepal_length", "sepal_width", "petal_length", "petal_width"]
 # Classes whose means seed the three k-means centroids, in cluster order 1, 2, 3.
 KMEANS_SEED_CLASSES = ["Florra-albis", "Florra-cerula", "Florra-rubra"]
 
-# A nearest-centroid model is collected to the driver; refuse one with more classes than this.
-MAX_MODEL_CLASSES = 10_000
 
 
 def _classed(df: DataFrame) -> DataFrame:
@@ -136,10 +134,7 @@ def predict_nearest(rows: DataFrame, model_rows: list) -> DataFrame:
 
 
 def load_model(model: DataFrame) -> list:
-    """Collect a centroid table after checking its size."""
-    n = model.count()
-    if n > MAX_MODEL_CLASSES:
-        raise ValueError(f"{n} classes is too many for an inlined nearest-centroid model")
+    """Collect a centroid table: one short row per class."""
     return model.collect()
 
 
@@ -156,7 +151,7 @@ def class_nearest_centroid(specimens: DataFrame, model_path: str | None = None)
     return predicted.groupBy("class", "predicted").agg(F.count(F.lit(1)).alias("rows"))
 
 
-def specimen_kmeans(specimens: DataFrame, seed_classes: list[str] | None = None, max_iterations: int = 1000) -> DataFrame:
+def specimen_kmeans(specimens: DataFrame, seed_classes: list[str] | None = None) -> DataFrame:
     """k-means (Lloyd's iterations) seeded from the means of ``seed_classes``.
 
     Each iteration assigns every complete row to its nearest centroid (ties to the lower number)
@@ -176,7 +171,7 @@ def specimen_kmeans(specimens: DataFrame, seed_classes: list[str] | None = None,
         if any(c is None for c in cents):
             raise ValueError("every seed class needs at least one complete row")
         sizes = {}
-        for _ in range(max_iterations):
+        while True:
             assigned = _assign(rows, cents)
             moved = assigned.groupBy("cluster").agg(
                 F.count(F.lit(1)).alias("size"), *[F.avg(F.col(m).cast("decimal(28,10)")).alias(m) for m in MEASURES]

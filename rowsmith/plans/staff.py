@@ -133,7 +133,7 @@ def check_staff_files_equal(a: DataFrame, b: DataFrame) -> None:
 
 
 # A joining date M/D/YY: one or two digits, one or two digits, two digits.
-JOIN_DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+JOIN_DATE_SHAPE = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})\z"
 
 
 def staff_load_check(a: DataFrame, b: DataFrame) -> DataFrame:

@@ -14,12 +14,12 @@ WINERY_FIELDS = ["name", "country", "province", "region", "variety", "points", "
 
 # One CSV field: a wholly double-quoted value (a doubled quote stands for one quote and commas
 # are allowed inside), or an unquoted value that does not start with a quote, or nothing.
-CSV_FIELD = r'("(?:[^"]|"")*"|[^,"][^,]*|)'
+CSV_FIELD = r'("(?:[^"]|"")*+"|[^,"][^,]*|)'
 
 
 def csv_record_pattern(n_fields: int) -> str:
     """A regex matching a whole line of exactly ``n_fields`` CSV fields, one group per field."""
-    return "^" + ",".join([CSV_FIELD] * n_fields) + "$"
+    return "^" + ",".join([CSV_FIELD] * n_fields) + r"\z"
 
 
 def csv_value(raw: Column) -> Column:
@@ -55,7 +55,7 @@ def winery_records(listing: DataFrame) -> DataFrame:
 def winery_province_counts(listing: DataFrame) -> DataFrame:
     """Per (country, province): wineries, mean of all-digit points, and entries with a price."""
     recs = winery_records(listing)
-    points = F.when(F.col("points").rlike("^[0-9]+$"), F.col("points").try_cast("double"))
+    points = F.when(F.col("points").rlike(r"^[0-9]+\z"), F.col("points").try_cast("double"))
     return recs.groupBy("country", "province").agg(
         F.count(F.lit(1)).alias("wineries"),
         F.avg(points).alias("points_mean"),
@@ -66,7 +66,7 @@ def winery_province_counts(listing: DataFrame) -> DataFrame:
 def winery_variety_points(listing: DataFrame) -> DataFrame:
     """Per grape variety: wineries, mean of all-digit points and entries with a price."""
     recs = winery_records(listing)
-    points = F.when(F.col("points").rlike("^[0-9]+$"), F.col("points").try_cast("double"))
+    points = F.when(F.col("points").rlike(r"^[0-9]+\z"), F.col("points").try_cast("double"))
     return recs.groupBy("variety").agg(
         F.count(F.lit(1)).alias("wineries"),
         F.avg(points).alias("points_mean"),

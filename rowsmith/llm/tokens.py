@@ -1,8 +1,8 @@
-"""Write documents as token ids in compressed bit planes, and read them back.
+"""Write documents as token ids in compressed byte planes, and read them back.
 
 Ids are stored in chunks of whole documents. A chunk's ids are cut into blocks of fixed size; the
-32-bit ids of a block are transposed into 32 planes of one bit each, and every plane is compressed
-by itself: the planes of high bits are nearly constant and all but vanish. Each chunk row holds its
+32-bit ids of a block are transposed into four planes of one byte each, and every plane is compressed
+by itself: the planes of high bytes are nearly constant and all but vanish. Each chunk row holds its
 place, its documents' ids and lengths, and where each plane starts."""
 
 from __future__ import annotations
@@ -23,16 +23,19 @@ from rowsmith.session import checkpoint_root
 from rowsmith.sources import read_table
 
 BLOCK_IDS = 1 << 16
+PLANES = 4
 #: A chunk ends with the first document that brings it to this many ids.
 CHUNK_IDS = 1 << 20
 END_ID = 2
 #: Words whose ids a worker remembers.
 CACHED_WORDS = 1_000_000
-_FULL_STOP = re.compile(r"(?<=[a-zà-öø-ÿ])([.,]+)(?=[ \n]|$)")
+#: Words that every normal form leaves as they are and that are one run of letters.
+_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordEncoder:
-    """Ids of whole texts under a tokenizer that drops white space and never merges across it.
+    """Ids of whole texts under a tokenizer that lower-cases, drops white space and never merges
+    across it or between letters and punctuation.
 
     Such a tokenizer gives a text the ids of its words in order, so each word is encoded once and
     remembered. A text that may hold a special token goes to the tokenizer whole."""
@@ -42,23 +45,49 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.special = re.compile("|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()) or r"(?!)", re.IGNORECASE)
+        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
+        self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
 
     def ids(self, text: str) -> np.ndarray:
-        if self.special.search(text):
+        # A capital sigma is the one letter whose lower case depends on its neighbours in Python.
+        if "Σ" in text or "<" in text and self.special.search(text):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32)
-        words = _FULL_STOP.sub(r" \1", text).replace("\n", " ").split(" ")
-        known = self.known
+        words = text.lower().replace("\n", " ").split(" ")
         try:
-            return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
+            return np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32)
         except KeyError:
-            pass
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        new = list({w for w in words if w not in known})
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
+            self.learn(set(words))
+        return np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32)
+
+    def learn(self, words: set[str]) -> None:
+        """Encode the words that aren't known yet. Plain ones go in one text, whose ids are cut behind
+        each token that ends a word; so do those that only have a mark behind them."""
+        if len(self.known) > CACHED_WORDS:
+            self.known.clear()
+        known, marked = self.known, []
+        others, plain = [word for word in ".," if word not in known], set()
+        for word in words:
+            if word in known:
+                continue
+            stem = word[:-1] if word[-1:] in (".", ",") else word
+            if not _PLAIN_WORD.fullmatch(stem):
+                others.append(word)
+                continue
+            if stem not in known:
+                plain.add(stem)
+            if stem is not word:
+                marked.append(word)
+        plain = list(plain)
+        if plain:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+            data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
+            known.update(zip(plain, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
             known[word] = np.array(found.ids, np.uint32).tobytes()
-        return np.frombuffer(b"".join([known[w] for w in words]), np.uint32)
+        for word in marked:
+            known[word] = known[word[:-1]] + known[word[-1]]
 
 
 @lru_cache(maxsize=2)
@@ -68,11 +97,10 @@ def word_encoder(path: str) -> WordEncoder:
 
 
 def pack_ids(ids: np.ndarray) -> tuple[bytes, list[int]]:
-    """Compressed bit planes of 32-bit ids, block after block, and the start of each plane."""
-    press, planes, starts, at = zstandard.ZstdCompressor(level=3), [], [], 0
+    """Compressed byte planes of 32-bit ids, block after block, and the start of each plane."""
+    press, planes, starts, at = zstandard.ZstdCompressor(level=1), [], [], 0
     for first in range(0, len(ids), BLOCK_IDS):
-        bits = np.unpackbits(ids[first : first + BLOCK_IDS].astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, bitorder="little")
-        for plane in np.packbits(bits.T, axis=1):
+        for plane in ids[first : first + BLOCK_IDS].astype("<u4").view(np.uint8).reshape(-1, PLANES).T:
             planes.append(press.compress(plane.tobytes()))
             starts.append(at)
             at += len(planes[-1])
@@ -81,14 +109,11 @@ def pack_ids(ids: np.ndarray) -> tuple[bytes, list[int]]:
 
 def unpack_ids(data: bytes, starts: list[int], count: int) -> np.ndarray:
     """The ids that :func:`pack_ids` packed."""
-    read, out = zstandard.ZstdDecompressor(), []
-    ends = [*starts[1:], len(data)]
-    for k, first in enumerate(range(0, count, BLOCK_IDS)):
-        size = min(BLOCK_IDS, count - first)
-        planes = b"".join(read.decompress(data[a:b]) for a, b in zip(starts[32 * k : 32 * k + 32], ends[32 * k : 32 * k + 32], strict=True))
-        bits = np.unpackbits(np.frombuffer(planes, np.uint8).reshape(32, -1), axis=1, count=size)
-        out.append(np.packbits(bits.T, axis=1, bitorder="little").reshape(-1).view("<u4"))
-    return np.concatenate(out) if out else np.zeros(0, "<u4")
+    read, out = zstandard.ZstdDecompressor(), np.empty((count, PLANES), np.uint8)
+    for k, (a, b) in enumerate(zip(starts, [*starts[1:], len(data)])):
+        first = k // PLANES * BLOCK_IDS
+        out[first : first + BLOCK_IDS, k % PLANES] = np.frombuffer(read.decompress(data[a:b]), np.uint8)
+    return out.reshape(-1).view("<u4")
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.llm.arrays import byte_chunks, byte_codes, span_hashes
@@ -109,9 +109,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     copied = stretches.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("id", "first", "last")
     # One stretch of each kind stands for all of its copies.
     blocks = spark.sparkContext.broadcast(bloom_filter(kinds.where("mixed"), "key"))
-    single = _scan(texts.select("id", "text"), blocks).select("id", "first", "anchor", "whole").checkpoint()
-    repeated = single.groupBy("anchor", "whole").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    alone = single.join(repeated, ["anchor", "whole"], "left_semi").select("id", "first", F.col("first").alias("last"))
+    single = _scan(texts.select("id", "text"), blocks).select("id", "first", "anchor", "whole")
+    equal = F.count("*").over(Window.partitionBy("anchor", "whole"))
+    alone = single.withColumn("n", equal).where("n > 1").select("id", "first", F.col("first").alias("last"))
     spans = copied.union(alone).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches):

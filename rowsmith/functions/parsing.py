@@ -65,6 +65,11 @@ def utc_instant(ts: Column | str) -> Column:
     )
 
 
+def utc_date(instant: Column | str) -> Column:
+    """Calendar date in UTC of an instant, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(_col(instant)) / F.lit(86_400_000_000)).cast("int"))
+
+
 def epoch_micros(ts: Column | str) -> Column:
     """Microseconds since 1970-01-01 00:00 of a zone-less timestamp (read as UTC)."""
     return F.unix_micros(utc_instant(ts))

@@ -12,7 +12,7 @@ variants read the Parquet tables, and ``write_*`` functions deliver files.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowsmith.functions.format import format_line, iso_format
@@ -44,7 +44,7 @@ def check_purchase_lines(log: DataFrame) -> DataFrame:
 
     Rules, on verbatim text: exactly five tab-separated fields; product_id all ASCII digits;
     sold_at exactly ``yyyy-MM-dd HH:mm:ss.SSSSSS`` naming a real zone-less time; unit_price and
-    quantity all ASCII digits. A line matching the whole-line pattern only needs its time
+    quantity all ASCII digits and not too large for their columns. A line matching the whole-line pattern only needs its time
     checked; the rule-by-rule chain runs for the other lines alone. Typed fields are filled only
     for valid lines.
     """
@@ -52,6 +52,7 @@ def check_purchase_lines(log: DataFrame) -> DataFrame:
     split = log.select("*", split_fields(line, "\t").alias("_f"), line.rlike(VALID_SALE_LINE).alias("_shaped"))
     f = F.col("_f")
     pid, sold_text, product, price_text, qty_text = (field(f, i) for i in range(5))
+    price, quantity = price_text.try_cast("decimal(18,2)"), qty_text.try_cast("bigint")
     typed = split.select("*", F.when(F.col("_shaped"), sold_text.try_cast("timestamp_ntz")).alias("_sold"))
     detailed = (
         F.when(F.size(f) != 5, "field_count")
@@ -60,7 +61,8 @@ def check_purchase_lines(log: DataFrame) -> DataFrame:
         .when(~all_digits(price_text), "bad_price")
         .when(~all_digits(qty_text), "bad_quantity")
     )
-    reason = F.when(F.col("_shaped"), F.when(F.col("_sold").isNull(), F.lit("bad_time"))).otherwise(detailed)
+    unfit = F.when(F.col("_sold").isNull(), "bad_time").when(price.isNull(), "bad_price").when(quantity.isNull(), "bad_quantity")
+    reason = F.when(F.col("_shaped"), unfit).otherwise(detailed)
     checked = typed.withColumn("reason", reason)
     ok = F.col("reason").isNull()
     return checked.select(
@@ -68,8 +70,8 @@ def check_purchase_lines(log: DataFrame) -> DataFrame:
         F.when(ok, pid).alias("product_id"),
         F.when(ok, F.col("_sold")).alias("sold_at"),
         F.when(ok, product).alias("product"),
-        F.when(ok, price_text.try_cast("decimal(18,2)")).alias("unit_price"),
-        F.when(ok, qty_text.try_cast("bigint")).alias("quantity"),
+        F.when(ok, price).alias("unit_price"),
+        F.when(ok, quantity).alias("quantity"),
         "reason",
     )
 
@@ -92,36 +94,33 @@ LINE_ONLY = ("line_id", "line")
 ALL_RAW = ("line_id", "feed", "received_at", "line")
 
 
-def is_valid_sale_line(line: str = "line"):
-    """True when a raw line is a valid sale: the whole-line pattern matches and the time is real."""
+def _typed_fields(line: Column) -> list[Column]:
+    """The five fields of a sale line, each NULL where it doesn't fit its type."""
+    f = split_fields(line, "\t")
+    types = ["string", "timestamp_ntz", "string", "decimal(18,2)", "bigint"]
+    names = ["product_id", "sold_at", "product", "unit_price", "quantity"]
+    return [field(f, i).try_cast(t).alias(n) for i, (t, n) in enumerate(zip(types, names))]
+
+
+def is_valid_sale_line(line: str = "line") -> Column:
+    """True when a raw line is a valid sale: the whole-line pattern matches, the time is real and the
+    numbers fit their columns."""
     text = F.coalesce(F.col(line), F.lit(""))
-    return text.rlike(VALID_SALE_LINE) & field(split_fields(text, "\t"), 1).try_cast("timestamp_ntz").isNotNull()
+    _, sold_at, _, unit_price, quantity = _typed_fields(text)
+    return text.rlike(VALID_SALE_LINE) & sold_at.isNotNull() & unit_price.isNotNull() & quantity.isNotNull()
 
 
 def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
     """Typed sales: one row per valid distinct ``line_id``, with the ``raw`` log columns kept.
 
-    Copies are dropped first. A line is valid when it matches the whole-line pattern and its
-    time is real, which is exactly when :func:`check_purchase_lines` finds no reason; this
+    Copies are dropped first. A line is valid by :func:`is_valid_sale_line`, which is exactly when :func:`check_purchase_lines` finds no reason; this
     compact test keeps the generated code small, and the rule-by-rule reasons are computed only
     by the jobs that report them.
     """
     if "line_id" not in raw or "line" not in raw:
         raise ValueError(f"raw columns must include line_id and line, got {raw}")
     distinct = distinct_lines(log.select(*raw))
-    parts = split_fields(F.coalesce(F.col("line"), F.lit("")), "\t")
-    parsed = distinct.select(*raw, parts.alias("_f"))
-    f = F.col("_f")
-    sold_at = field(f, 1).try_cast("timestamp_ntz")
-    valid = F.coalesce(F.col("line"), F.lit("")).rlike(VALID_SALE_LINE) & sold_at.isNotNull()
-    return parsed.filter(valid).select(
-        *raw,
-        field(f, 0).alias("product_id"),
-        sold_at.alias("sold_at"),
-        field(f, 2).alias("product"),
-        field(f, 3).try_cast("decimal(18,2)").alias("unit_price"),
-        field(f, 4).try_cast("bigint").alias("quantity"),
-    )
+    return distinct.where(is_valid_sale_line()).select(*raw, *_typed_fields(F.col("line")))
 
 
 def with_revenue(df: DataFrame) -> DataFrame:
@@ -319,8 +318,6 @@ def product_running_revenue(log: DataFrame) -> DataFrame:
     The running sum runs over the per-(product, date) aggregate, so a product's window holds
     at most one row per day however many lines it sold.
     """
-    from pyspark.sql import Window
-
     daily = with_revenue(sales(log, LINE_ONLY)).groupBy("product_id", "sale_date").agg(F.sum("revenue").cast("decimal(38,2)").alias("day_revenue"))
     w = Window.partitionBy("product_id").orderBy("sale_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("cumulative_revenue", F.sum("day_revenue").over(w).cast("decimal(38,2)"))

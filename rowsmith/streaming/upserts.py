@@ -1,10 +1,10 @@
 """The daily per-product sales table, maintained by merging one arrival day of the log at a time.
 
 The table is Parquet partitioned by ``sale_date``. Merging a batch rewrites only the sale-date
-partitions the batch touches (late lines update earlier days): the merged rows of those dates
-are computed, written to the checkpoint folder to cut their lineage from the files about to be
-replaced, and then written over those partitions with dynamic partition overwrite. Every merged
-batch is recorded, and a batch already recorded is skipped, so merging it again changes nothing.
+partitions the batch touches (late lines update earlier days), which replace the old ones when all of
+them are written. Every row names the batches it holds, so a merge that was stopped halfway can be
+run again: rows that have the batch keep their figures. Merged batches are also listed, and a listed
+batch is skipped.
 """
 
 from __future__ import annotations
@@ -14,11 +14,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.parsing import utc_date
 from rowsmith.plans.sales import sales, with_revenue
 from rowsmith.session import checkpoint_root
 from rowsmith.sources.tables import read_table
 
 KEY = ["sale_date", "product_id"]
+FIGURES = {"lines": "bigint", "quantity": "bigint", "revenue": "decimal(38,2)"}
 
 
 def daily_figures(sales_rows: DataFrame) -> DataFrame:
@@ -57,15 +59,15 @@ def merge_batch(
         return False
     if dates is None:
         dates = [r["sale_date"] for r in figures.select("sale_date").distinct().collect()]
-    incoming = figures.select(*KEY, "lines", "quantity", "revenue")
+    merged = figures.select(*KEY, *FIGURES, F.array(F.lit(batch)).alias("batches"))
     if dates and _exists(spark, table_path):
-        current = spark.read.parquet(table_path).filter(F.col("sale_date").isin(dates)).select(*KEY, "lines", "quantity", "revenue")
-        incoming = current.unionByName(incoming)
-    merged = incoming.groupBy(*KEY).agg(
-        F.sum("lines").cast("bigint").alias("lines"),
-        F.sum("quantity").cast("bigint").alias("quantity"),
-        F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
-    ).checkpoint()
+        current = spark.read.parquet(table_path).where(F.col("sale_date").isin(dates)).select(*KEY, F.struct(*FIGURES, "batches").alias("old"))
+        merged = current.join(merged.select(*KEY, F.struct(*FIGURES, "batches").alias("new")), KEY, "full_outer")
+        adds = F.col("new").isNotNull() & ~F.coalesce(F.array_contains("old.batches", batch), F.lit(False))
+        old, new = (lambda c: F.coalesce(F.col(f"old.{c}"), F.lit(0))), (lambda c: F.when(adds, F.col(f"new.{c}")).otherwise(0))
+        batches = F.concat(F.coalesce("old.batches", F.array()), F.when(adds, F.col("new.batches")).otherwise(F.array()))
+        sums = [(old(c) + new(c)).cast(t).alias(c) for c, t in FIGURES.items()]
+        merged = merged.select(*KEY, *sums, batches.alias("batches"))
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("sale_date").parquet(table_path)
     spark.createDataFrame([(batch,)], "batch string").write.mode("append").parquet(log_path)
     done.add(batch)
@@ -79,8 +81,7 @@ def merge_arrival_days(spark: SparkSession, log: DataFrame, table_path: str, log
     The per-(arrival day, sale date, product) figures are computed in one pass and kept; each
     merge then reads only its own small slice of them.
     """
-    arrival = F.date_from_unix_date(F.floor(F.unix_micros("received_at") / F.lit(86_400_000_000)).cast("int"))
-    typed = sales(log).withColumn("arrival_date", arrival)
+    typed = sales(log).withColumn("arrival_date", utc_date("received_at"))
     figures = (
         with_revenue(typed)
         .groupBy("arrival_date", *KEY)

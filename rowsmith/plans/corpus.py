@@ -110,6 +110,19 @@ def doc_word_counts(lines: DataFrame) -> DataFrame:
     return word_counts(lines, "value", UNICODE_WORD, by=["doc"])
 
 
+def doc_word_tfidf(lines: DataFrame) -> DataFrame:
+    """How typical each word is of its file: its share of the file's words times ln(files / files with it).
+
+    Only the counts per (file, word) are shuffled on. Words of all files are joined by word and files by
+    name, both to small per-key tables."""
+    counts = doc_word_counts(lines)
+    words = counts.groupBy("word").agg(F.count(F.lit(1)).alias("docs"))
+    sizes = counts.groupBy("doc").agg(F.sum("count").alias("size"))
+    weight = F.col("count") / F.col("size") * F.log(sizes.agg(F.count(F.lit(1))).scalar() / F.col("docs"))
+    joined = counts.join(words, "word").join(sizes.withColumnRenamed("doc", "of_doc"), F.col("doc").eqNullSafe(F.col("of_doc")))
+    return joined.select("doc", "word", "count", "docs", weight.alias("weight"))
+
+
 def top_words(lines: DataFrame, k: int = 100) -> DataFrame:
     """The ``k`` most frequent words, ties by word in code-point order."""
     ranked = top_k(word_count(lines), [F.col("count").desc(), F.col("word").asc()], k)
@@ -186,6 +199,10 @@ def doc_word_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return doc_word_counts(_lines(spark, data_dir))
 
 
+def doc_word_tfidf_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return doc_word_tfidf(_lines(spark, data_dir))
+
+
 def top_words_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_words(_lines(spark, data_dir))
 

@@ -82,3 +82,10 @@ SELECT value, count(DISTINCT doc) AS docs, count(*) AS occurrences FROM corpus_l
 WHERE NOT """ + _BLANK + """
 GROUP BY value HAVING count(DISTINCT doc) >= 2
 """
+
+DOC_WORD_TFIDF_SQL = _WORDS + """
+, c AS (SELECT doc, word, count(*) AS count FROM _words GROUP BY doc, word)
+SELECT doc, word, count, count(*) OVER (PARTITION BY word) AS docs,
+    count / sum(count) OVER (PARTITION BY doc) * ln((SELECT count(*) FROM (SELECT DISTINCT doc FROM c)) / count(*) OVER (PARTITION BY word)) AS weight
+FROM c
+"""

@@ -12,6 +12,8 @@ variants read the Parquet tables, and ``write_*`` functions deliver files.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -323,6 +325,24 @@ def product_running_revenue(log: DataFrame) -> DataFrame:
     return daily.withColumn("cumulative_revenue", F.sum("day_revenue").over(w).cast("decimal(38,2)"))
 
 
+def product_abc_classes(log: DataFrame, limits: tuple[str, str] = ("0.80", "0.95")) -> DataFrame:
+    """Products in classes A, B and C by their share of total revenue, the best-selling first.
+
+    The running sum is taken per band of similar revenue. The bands, a few thousand however many
+    products there are, carry the sum of those above them, so no task orders all products.
+    """
+    products = with_revenue(sales(log, LINE_ONLY)).groupBy("product_id").agg(F.sum("revenue").cast("decimal(38,2)").alias("revenue"))
+    products = products.withColumn("band", F.floor(F.log1p(F.col("revenue").cast("double")) * 64))
+    bands = products.groupBy("band").agg(F.sum("revenue").cast("decimal(38,2)").alias("of_band"))
+    above = F.sum("of_band").over(Window.orderBy(F.desc("band"))) - F.col("of_band")
+    bands = bands.select("band", above.alias("above"), F.sum("of_band").over(Window.partitionBy()).alias("total"))
+    order = Window.partitionBy("band").orderBy(F.desc("revenue"), "product_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = products.join(bands, "band").withColumn("running_revenue", (F.col("above") + F.sum("revenue").over(order)).cast("decimal(38,2)"))
+    before = (F.col("running_revenue") - F.col("revenue")).cast("decimal(38,2)")
+    a, b = (before * 100 < F.col("total") * F.lit(int(100 * Decimal(limit))) for limit in limits)
+    return summed.select("product_id", "revenue", "running_revenue", F.when(a, "A").when(b, "B").otherwise("C").alias("class"))
+
+
 def product_sale_lists(log: DataFrame) -> DataFrame:
     """Every quantity each product id was sold in, as one ascending list (repeats kept)."""
     return sorted_collect(sales(log, LINE_ONLY), "product_id", "quantity", "quantities")
@@ -567,6 +587,10 @@ def product_running_revenue_query(spark: SparkSession, data_dir: str) -> DataFra
     return product_running_revenue(_log(spark, data_dir))
 
 
+def product_abc_classes_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return product_abc_classes(read_table(spark, data_dir, "purchase_log"))
+
+
 def product_sale_lists_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_sale_lists(_log(spark, data_dir))
 

@@ -267,3 +267,15 @@ SELECT split_part(feed, '/', 1) AS store, count(*) AS lines,
     count(*) FILTER (WHERE epoch_us(received_at) - epoch_us(sold_at) > 3600000000) / count(*) AS late_share
 FROM sales GROUP BY 1
 """
+
+PRODUCT_ABC_CLASSES_SQL = SALES_CTE + """
+, p AS (SELECT product_id, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue FROM sales GROUP BY product_id
+), r AS (
+    SELECT *, CAST(sum(revenue) OVER (ORDER BY revenue DESC, product_id ROWS UNBOUNDED PRECEDING) AS DECIMAL(38,2)) AS running_revenue,
+        sum(revenue) OVER () AS total
+    FROM p
+)
+SELECT product_id, revenue, running_revenue, CASE WHEN (running_revenue - revenue) * 100 < total * 80 THEN 'A'
+    WHEN (running_revenue - revenue) * 100 < total * 95 THEN 'B' ELSE 'C' END AS class
+FROM r
+"""

@@ -6,10 +6,15 @@ once", the two files are unioned and de-duplicated on all columns by one aggrega
 
 from __future__ import annotations
 
+import hmac
+import secrets
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.functions.parsing import all_digits
+from rowsmith.functions.parsing import all_digits, decimal_text
 from rowsmith.operators.relational import bag_diff, multi_field_filter, equality_filter, union_all
 from rowsmith.sources.sinks import multi_sink, single_file_sink
 from rowsmith.sources.tables import read_table
@@ -120,6 +125,41 @@ def salary_by_region(a: DataFrame, b: DataFrame) -> DataFrame:
     )
 
 
+def staff_tenure_by_region(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per region: records, records with a readable number of years, and the mean of those years."""
+    years = F.when(decimal_text("years_in_company"), F.col("years_in_company").try_cast("double"))
+    return distinct_records(a, b).groupBy("region").agg(
+        F.count(F.lit(1)).alias("employees"), F.count(years).alias("with_years"), F.avg(years).alias("mean_years")
+    )
+
+
+def staff_anonymous_extract(a: DataFrame, b: DataFrame, secret: bytes, k: int = 5) -> DataFrame:
+    """Pay records under a pseudonym, without those of a gender, age band and region that fewer than
+    ``k`` people share.
+
+    The pseudonym is a keyed hash of ``emp_id``. It is made in Python, since the secret would otherwise
+    stand in query plans and event logs.
+    """
+
+    def hide(batches):
+        for ids in batches:
+            yield ids.map(lambda i: None if i is None else hmac.new(secret, i.encode(), "sha256").hexdigest())
+
+    hide.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    group = ["gender", "age_band", "region"]
+    age = F.when(F.col("age_years").rlike(r"^[0-9]{1,3}(\.[0-9]+)?\z"), F.substring_index("age_years", ".", 1).try_cast("int"))
+    people = distinct_records(a, b).withColumn("age_band", (F.floor(age / 10) * 10).cast("int"))
+    shared = people.groupBy(*group).agg(F.count_distinct("emp_id").alias("people")).where(F.col("people") >= k)
+    shared = shared.select(*[F.col(c).alias(f"of_{c}") for c in group])
+    alike = [F.col(c).eqNullSafe(F.col(f"of_{c}")) for c in group]
+    return people.join(shared, alike, "left_semi").select(F.pandas_udf(hide, "string")("emp_id").alias("person"), *group, "salary")
+
+
+def withheld_records(a: DataFrame, b: DataFrame, extract: DataFrame) -> int:
+    """How many records an anonymous extract of both files leaves out."""
+    return distinct_records(a, b).count() - extract.count()
+
+
 def staff_file_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     """Rows each file has that the other lacks, as bags, labelled ``only_a`` / ``only_b``."""
     return bag_diff(_staff(a), _staff(b), "side", ("only_a", "only_b"))
@@ -204,6 +244,15 @@ def salary_by_region_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return salary_by_region(*_files(spark, data_dir))
 
 
+def staff_tenure_by_region_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_tenure_by_region(*_files(spark, data_dir))
+
+
+def staff_anonymous_extract_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An extract under a secret of its own, which nobody keeps."""
+    return staff_anonymous_extract(*_files(spark, data_dir), secrets.token_bytes(32))
+
+
 def staff_file_diff_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_file_diff(*_files(spark, data_dir))
 

@@ -26,6 +26,22 @@ SELECT region, count(*) AS employees, count(pay) AS paid, avg(pay) AS mean_salar
 FROM p GROUP BY region
 """
 
+STAFF_TENURE_BY_REGION_SQL = _DISTINCT + """
+, y AS (SELECT region, CASE WHEN regexp_full_match(years_in_company, '[0-9]+([.][0-9]+)?') THEN CAST(years_in_company AS DOUBLE) END AS years FROM r)
+SELECT region, count(*) AS employees, count(years) AS with_years, avg(years) AS mean_years FROM y GROUP BY region
+"""
+
+# The extract without its pseudonyms, which depend on the secret.
+STAFF_ANONYMOUS_ROWS_SQL = _DISTINCT + """
+, g AS (
+    SELECT *, CASE WHEN regexp_full_match(age_years, '[0-9]{1,3}([.][0-9]+)?')
+        THEN CAST(split_part(age_years, '.', 1) AS INTEGER) // 10 * 10 END AS age_band
+    FROM r
+), n AS (SELECT gender, age_band, region FROM g GROUP BY ALL HAVING count(DISTINCT emp_id) >= 5)
+SELECT g.gender, g.age_band, g.region, g.salary FROM g JOIN n
+ON g.gender IS NOT DISTINCT FROM n.gender AND g.age_band IS NOT DISTINCT FROM n.age_band AND g.region IS NOT DISTINCT FROM n.region
+"""
+
 STAFF_FILE_DIFF_SQL = f"""
 SELECT 'only_a' AS side, * FROM (SELECT {_ALL} FROM staff_file_a EXCEPT ALL SELECT {_ALL} FROM staff_file_b)
 UNION ALL

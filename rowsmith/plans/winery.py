@@ -6,34 +6,31 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowsmith.functions.parsing import all_digits
 from rowsmith.operators.relational import substring_filter
 from rowsmith.sources.sinks import text_sink
 from rowsmith.sources.tables import read_table
 
 WINERY_FIELDS = ["name", "country", "province", "region", "variety", "points", "price"]
 
-# One CSV field: a wholly double-quoted value (a doubled quote stands for one quote and commas
-# are allowed inside), or an unquoted value that does not start with a quote, or nothing.
-CSV_FIELD = r'("(?:[^"]|"")*+"|[^,"][^,]*|)'
-
-
-def csv_record_pattern(n_fields: int) -> str:
-    """A regex matching a whole line of exactly ``n_fields`` CSV fields, one group per field."""
-    return "^" + ",".join([CSV_FIELD] * n_fields) + r"\z"
+# One CSV field behind its comma: a wholly double-quoted value (a doubled quote stands for one quote
+# and commas are allowed inside), or else everything up to the next comma.
+CSV_FIELD = r',((?>"(?:[^"]|"")*+"(?=,|\z)|[^,]*))'
 
 
 def csv_value(raw: Column) -> Column:
     """The value of one matched CSV field: outer quotes removed and doubled quotes undone."""
-    inner = F.regexp_replace(F.substring(raw, F.lit(2), F.length(raw) - F.lit(2)), '""', '"')
-    return F.when(raw.startswith('"'), inner).otherwise(raw)
+    inner = F.replace(F.substring(raw, F.lit(2), F.length(raw) - F.lit(2)), F.lit('""'), F.lit('"'))
+    return F.when(raw.rlike(r'^"(?:[^"]|"")*+"\z'), inner).otherwise(raw)
 
 
 def parse_csv_line(df: DataFrame, line_col: str, names: list[str]) -> DataFrame:
     """Parse a quoted-CSV text column into ``names``; ``_valid`` tells whether the field count fits."""
-    pattern = csv_record_pattern(len(names))
-    valid = F.col(line_col).rlike(pattern)
-    fields = [F.when(valid, csv_value(F.regexp_extract(F.col(line_col), pattern, i + 1))).alias(n) for i, n in enumerate(names)]
-    return df.select("*", valid.alias("_valid"), *fields)
+    parts = F.regexp_extract_all(F.concat(F.lit(","), F.coalesce(line_col, F.lit(""))), F.lit(CSV_FIELD), F.lit(1))
+    parsed = df.select("*", parts.alias("_parts"))
+    valid = F.size("_parts") == len(names)
+    fields = [F.when(valid, csv_value(F.get("_parts", i))).alias(n) for i, n in enumerate(names)]
+    return parsed.select(*df.columns, valid.alias("_valid"), *fields)
 
 
 def line_search(listing: DataFrame, text: str = "California") -> DataFrame:
@@ -52,6 +49,26 @@ def winery_records(listing: DataFrame) -> DataFrame:
     return parsed.filter(F.col("_valid") & (F.col("name") != "name")).select("line_id", *WINERY_FIELDS)
 
 
+def winery_list_ingest(listing: DataFrame) -> DataFrame:
+    """The typed listing; points and prices that aren't plain numbers are NULL."""
+    points = F.when(all_digits("points", 18), F.col("points").try_cast("bigint"))
+    price = F.when(F.col("price").rlike(r"^[0-9]{1,16}(\.[0-9]{1,2})?\z"), F.col("price").try_cast("decimal(18,2)"))
+    return winery_records(listing).withColumns({"points": points, "price": price})
+
+
+def winery_quarantine(listing: DataFrame) -> DataFrame:
+    """Lines that are no record, with the reason: ``field_count`` or ``header``."""
+    parsed = parse_csv_line(listing, "line", WINERY_FIELDS)
+    reason = F.when(~F.col("_valid"), "field_count").when(F.col("name") == "name", "header")
+    return parsed.select("line_id", "line", reason.alias("reason")).where("reason is not null")
+
+
+def write_winery_ingest(listing: DataFrame, records_path: str, quarantine_path: str) -> None:
+    """Replace the typed listing table and the table of lines set aside."""
+    winery_list_ingest(listing).write.mode("overwrite").parquet(records_path)
+    winery_quarantine(listing).write.mode("overwrite").parquet(quarantine_path)
+
+
 def winery_province_counts(listing: DataFrame) -> DataFrame:
     """Per (country, province): wineries, mean of all-digit points, and entries with a price."""
     recs = winery_records(listing)
@@ -82,6 +99,10 @@ def line_search_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_search(_listing(spark, data_dir))
 
 
+def winery_list_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return winery_list_ingest(_listing(spark, data_dir))
+
+
 def winery_province_counts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return winery_province_counts(_listing(spark, data_dir))
 

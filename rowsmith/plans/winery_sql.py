@@ -37,3 +37,15 @@ SELECT variety, count(*) AS wineries,
     CAST(count(*) FILTER (WHERE price <> '') AS BIGINT) AS priced
 FROM _records WHERE name <> 'name' GROUP BY variety
 """
+
+WINERY_LIST_INGEST_SQL = f"""
+WITH _records AS (
+    SELECT line_id, {_value(1)} AS name, {_value(2)} AS country, {_value(3)} AS province, {_value(4)} AS region,
+        {_value(5)} AS variety, {_value(6)} AS points, {_value(7)} AS price
+    FROM winery_list WHERE regexp_matches(line, '{_RECORD}')
+)
+SELECT * REPLACE (
+    CASE WHEN regexp_full_match(points, '[0-9]{{1,18}}') THEN CAST(points AS BIGINT) END AS points,
+    CASE WHEN regexp_full_match(price, '[0-9]{{1,16}}([.][0-9]{{1,2}})?') THEN CAST(price AS DECIMAL(18,2)) END AS price)
+FROM _records WHERE name <> 'name'
+"""

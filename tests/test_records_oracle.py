@@ -3,10 +3,12 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowsmith.plans import contacts, contacts_sql, corpus, corpus_sql, revenue, revenue_sql, specimens, specimens_sql
 from rowsmith.plans import staff, staff_sql, winery, winery_sql
-from tests.conftest import assert_same, data_root, duck
+from rowsmith.sources import read_table
+from tests.conftest import assert_same, data_root, duck, rows_of_spark
 
 CASES = {
     "word_count": (corpus.word_count_query, corpus_sql.WORD_COUNT_SQL),
@@ -16,6 +18,7 @@ CASES = {
     "text_counters": (corpus.text_counters_query, corpus_sql.TEXT_COUNTERS_SQL),
     "word_length_distribution": (corpus.word_length_distribution_query, corpus_sql.WORD_LENGTH_DISTRIBUTION_SQL),
     "doc_word_counts": (corpus.doc_word_counts_query, corpus_sql.DOC_WORD_COUNTS_SQL),
+    "doc_word_tfidf": (corpus.doc_word_tfidf_query, corpus_sql.DOC_WORD_TFIDF_SQL),
     "top_words": (corpus.top_words_query, corpus_sql.TOP_WORDS_SQL),
     "top_words_per_doc": (corpus.top_words_per_doc_query, corpus_sql.TOP_WORDS_PER_DOC_SQL),
     "doc_text_stats": (corpus.doc_text_stats_query, corpus_sql.DOC_TEXT_STATS_SQL),
@@ -25,10 +28,12 @@ CASES = {
     "revenue_log_ingest": (revenue.revenue_log_ingest_query, revenue_sql.REVENUE_LOG_INGEST_SQL),
     "revenue_by_day": (revenue.revenue_by_day_query, revenue_sql.REVENUE_BY_DAY_SQL),
     "line_search": (winery.line_search_query, winery_sql.LINE_SEARCH_SQL),
+    "winery_list_ingest": (winery.winery_list_ingest_query, winery_sql.WINERY_LIST_INGEST_SQL),
     "winery_province_counts": (winery.winery_province_counts_query, winery_sql.WINERY_PROVINCE_COUNTS_SQL),
     "employee_extracts": (staff.employee_extracts_query, staff_sql.EMPLOYEE_EXTRACTS_SQL),
     "joiners_by_month_gender": (staff.joiners_by_month_gender_query, staff_sql.JOINERS_BY_MONTH_GENDER_SQL),
     "salary_by_region": (staff.salary_by_region_query, staff_sql.SALARY_BY_REGION_SQL),
+    "staff_tenure_by_region": (staff.staff_tenure_by_region_query, staff_sql.STAFF_TENURE_BY_REGION_SQL),
     "staff_file_diff": (staff.staff_file_diff_query, staff_sql.STAFF_FILE_DIFF_SQL),
     "staff_load_check": (staff.staff_load_check_query, staff_sql.STAFF_LOAD_CHECK_SQL),
     "class_mean": (specimens.class_mean_query, specimens_sql.CLASS_MEAN_SQL),
@@ -56,3 +61,14 @@ def test_staff_upsert_keys(spark, folder):
     data_dir = os.path.join(data_root(), folder)
     df = staff.staff_upsert_query(spark, data_dir).select("emp_id", "source", "versions")
     assert_same(df, duck(data_dir), staff_sql.STAFF_UPSERT_KEYS_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_anonymous_extract(spark, folder):
+    data_dir = os.path.join(data_root(), folder)
+    files = [read_table(spark, data_dir, f"staff_file_{side}") for side in "ab"]
+    extract = staff.staff_anonymous_extract(*files, b"made up for the test")
+    assert_same(extract.drop("person"), duck(data_dir), staff_sql.STAFF_ANONYMOUS_ROWS_SQL)
+    assert rows_of_spark(extract) == rows_of_spark(staff.staff_anonymous_extract(*files, b"made up for the test"))
+    assert extract.groupBy("gender", "age_band", "region").agg(F.count_distinct("person").alias("n")).where("n < 5").isEmpty()
+    assert staff.withheld_records(*files, extract) >= 0

@@ -2,6 +2,7 @@
 
 import pytest
 
+from rowsmith.plans import feeds, feeds_sql
 from rowsmith.plans import sales as S
 from rowsmith.plans import sales_sql as Q
 from tests.conftest import assert_same, duck
@@ -22,6 +23,10 @@ CASES = {
     "daily_top_products": (S.daily_top_products_query, Q.DAILY_TOP_PRODUCTS_SQL),
     "top_bottom_products": (S.top_bottom_products_query, Q.TOP_BOTTOM_PRODUCTS_SQL),
     "product_running_revenue": (S.product_running_revenue_query, Q.PRODUCT_RUNNING_REVENUE_SQL),
+    "product_abc_classes": (S.product_abc_classes_query, Q.PRODUCT_ABC_CLASSES_SQL),
+    "store_feed_gaps": (feeds.store_feed_gaps_query, feeds_sql.STORE_FEED_GAPS_SQL),
+    "untimed_sales_recovery": (feeds.untimed_sales_recovery_query, feeds_sql.UNTIMED_SALES_RECOVERY_SQL),
+    "sales_feeds_reconciliation": (feeds.sales_feeds_reconciliation_query, feeds_sql.SALES_FEEDS_RECONCILIATION_SQL),
     "product_sale_lists": (S.product_sale_lists_query, Q.PRODUCT_SALE_LISTS_SQL),
     "product_name_variants": (S.product_name_variants_query, Q.PRODUCT_NAME_VARIANTS_SQL),
     "duplicate_sale_lines": (S.duplicate_sale_lines_query, Q.DUPLICATE_SALE_LINES_SQL),

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def map_udf(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
@@ -24,18 +23,11 @@ def map_udf(fn: Callable, return_type: DataType | str) -> Callable[..., Column]:
 def flat_map_udtf(df: DataFrame, fn: Callable[..., Iterator[tuple]], schema: StructType | str, cols: list[str] | None = None, **kwargs) -> DataFrame:
     """Apply ``fn(row_values..., **kwargs)`` yielding zero or more output rows per input row.
 
-    Runs per partition over Arrow batches with ``mapInPandas``; the output schema is declared.
+    Values travel as those of :func:`map_udf` do; the output schema is declared.
     """
-    cols = cols or df.columns
-    out_schema = schema
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [out for vals in batch[cols].itertuples(index=False, name=None) for out in fn(*vals, **kwargs)]
-            names = out_schema.fieldNames() if isinstance(out_schema, StructType) else None
-            yield pd.DataFrame.from_records(rows, columns=names) if names else pd.DataFrame.from_records(rows)
-
-    return df.select(*cols).mapInPandas(run, out_schema)
+    row = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    rows = map_udf(lambda *values: list(fn(*values, **kwargs)), ArrayType(row))
+    return df.select(F.inline(rows(*(cols or df.columns))))
 
 
 def composite_transform(*steps: Callable[[DataFrame], DataFrame]) -> Callable[[DataFrame], DataFrame]:

@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from rowsmith.operators.udfs import flat_map_udtf
 from rowsmith.operators.udfs import map_udf
 from rowsmith.plans import revenue, sales, winery
 
@@ -37,3 +38,9 @@ def test_mapped_integers_arrive_unchanged(spark):
     df = spark.createDataFrame([(None,), (2**62 + 1,)], "n long")
     same = map_udf(lambda n: repr(n), "string")
     assert sorted(r[0] for r in df.select(same("n")).collect()) == sorted(["None", str(2**62 + 1)])
+
+
+def test_flat_mapped_values_arrive_unchanged(spark):
+    rows = spark.createDataFrame([(2**60 + 1, "a"), (None, "b"), (3, None)], "n long, t string")
+    found = flat_map_udtf(rows, lambda n, t: [(n, t)] * (t is not None), "n long, t string")
+    assert sorted(found.collect(), key=str) == sorted(rows.where("t is not null").collect(), key=str)

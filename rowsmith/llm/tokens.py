@@ -28,9 +28,10 @@ PLANES = 4
 CHUNK_IDS = 1 << 20
 END_ID = 2
 #: Words whose ids a worker remembers.
-CACHED_WORDS = 1_000_000
-#: Words that every normal form leaves as they are and that are one run of letters.
-_PLAIN_WORD = re.compile("[a-zß-öø-ÿ]+")
+CACHED_WORDS = 500_000
+#: A run of letters that every normal form leaves as they are, with or without marks around it. An
+#: apostrophe before letters may belong to them.
+_PLAIN_WORD = re.compile("([!-&(-/:-@[-`{-~]*)([a-zß-öø-ÿ]+)([!-/:-@[-`{-~]*)")
 
 
 class WordEncoder:
@@ -48,7 +49,7 @@ class WordEncoder:
         vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str, bytes] = {"": b""}
 
     def ids(self, text: str) -> np.ndarray:
         # A capital sigma is the one letter whose lower case depends on its neighbours in Python.
@@ -62,32 +63,33 @@ class WordEncoder:
         return np.frombuffer(b"".join([self.known[w] for w in words]), np.uint32)
 
     def learn(self, words: set[str]) -> None:
-        """Encode the words that aren't known yet. Plain ones go in one text, whose ids are cut behind
-        each token that ends a word; so do those that only have a mark behind them."""
+        """Encode the words that aren't known yet. Runs of letters go in one text, whose ids are cut
+        behind each token that ends a word; a word with marks around it has the ids of its parts."""
         if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        known, marked = self.known, []
-        others, plain = [word for word in ".," if word not in known], set()
+            self.known = {"": b""}
+        known, letters, others, marked = self.known, set(), set(), []
         for word in words:
             if word in known:
                 continue
-            stem = word[:-1] if word[-1:] in (".", ",") else word
-            if not _PLAIN_WORD.fullmatch(stem):
-                others.append(word)
+            parts = _PLAIN_WORD.fullmatch(word)
+            if not parts:
+                others.add(word)
                 continue
-            if stem not in known:
-                plain.add(stem)
-            if stem is not word:
-                marked.append(word)
-        plain = list(plain)
-        if plain:
-            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, np.uint32)
+            before, run, after = parts.groups()
+            letters.add(run)
+            if run is not word:
+                others.update((before, after))
+                marked.append((word, before, run, after))
+        letters = [run for run in letters if run not in known]
+        if letters:
+            ids = np.array(self.tokenizer.encode_batch_fast([" ".join(letters)], add_special_tokens=False)[0].ids, np.uint32)
             data, ends = ids.tobytes(), (4 * (np.flatnonzero(self.ends_word[ids]) + 1)).tolist()
-            known.update(zip(plain, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
-        for word, found in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False), strict=True):
-            known[word] = np.array(found.ids, np.uint32).tobytes()
-        for word in marked:
-            known[word] = known[word[:-1]] + known[word[-1]]
+            known.update(zip(letters, [data[a:b] for a, b in zip([0, *ends], ends)], strict=True))
+        for word in others:
+            if word not in known:
+                known[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, np.uint32).tobytes()
+        for word, before, run, after in marked:
+            known[word] = known[before] + known[run] + known[after]
 
 
 @lru_cache(maxsize=2)

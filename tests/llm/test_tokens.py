@@ -18,7 +18,7 @@ def tokenizer_file():
 
 def made_up_texts():
     rng = random.Random(4)
-    parts = ["Word", "don't", "it's,", "a.b", "end.", "end...", "!?.", "É.", "é,", "ΟΔΟΣ", "İ", "12,5", "<|endoftext|>", "<|EndOfText|>", " ", "\t", "\n", "日本。", "ﬁ.", "😀", "x" * 300, "'", "s", "...", "é"]
+    parts = ["Word", "don't", "it's,", "a.b", "end.", "end...", "!?.", "É.", "é,", "ΟΔΟΣ", "İ", "12,5", "<|endoftext|>", "<|EndOfText|>", " ", "\t", "\n", "日本。", "ﬁ.", "😀", "x" * 300, '("Word")', "'s!", "$'word'", "'", "s", "...", "é"]
     return [(i, rng.choice([" ", "", "  ", "\n"]).join(rng.choices(parts, k=rng.randrange(1, 30)))) for i in range(5, 400)] + [(1, None), (2, ""), (3, " \n"), (0, "word " * 30_000)]
 
 

@@ -63,12 +63,21 @@ def word_spans(data: np.ndarray, rows: np.ndarray, is_word: np.ndarray) -> tuple
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, rows)
 
 
+def prefix_sums(values: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """Running sums from which :func:`summed_hashes` reads the hash of any span of ``values``."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers(len(values) + 1, base)[0][:-1], out=sums[1:])
+    return sums
+
+
+def summed_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
+    """A 64-bit hash of every span ``start:end`` of the values summed in ``sums``, equal for equal spans."""
+    return mix((sums[ends] - sums[starts]) * powers(len(sums), base)[1][starts])
+
+
 def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _BASE) -> np.ndarray:
     """A 64-bit hash of ``values[start:end]`` for every span, equal for equal spans."""
-    up, down = powers(len(values) + 1, base)
-    sums = np.zeros(len(values) + 1, np.uint64)
-    np.cumsum(values * up[:-1], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return summed_hashes(prefix_sums(values, base), starts, ends, base)
 
 
 def byte_codes(seed: int, fold_case: bool = False) -> np.ndarray:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowsmith.llm.arrays import byte_chunks, byte_codes, span_hashes, word_spans
+from rowsmith.llm.arrays import byte_chunks, byte_codes, prefix_sums, summed_hashes, word_spans
 from rowsmith.sources import read_table
 
 #: Training reads about this many snippets of each language, of SNIPPET_CHARS characters each.
@@ -25,6 +25,8 @@ AFFIX_BYTES = 4
 GRAM_BYTES = (2, 3, 4)
 BUCKETS = 1 << 17
 ROUNDS = 60
+#: Different words whose features are in memory at once.
+BLOCK_WORDS = 20_000
 
 #: ASCII letters, and every byte of a character outside ASCII.
 _WORD_BYTES = np.array([chr(b).isalpha() and b < 128 or b >= 128 for b in range(256)])
@@ -41,25 +43,36 @@ class LanguageModel:
     transitions: np.ndarray
 
 
-def word_features(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Feature buckets of all words, one word after another, and where each word's begin."""
-    codes, size, n = _CODES[data], ends - starts, np.arange(len(starts))
-    owners, found = [n], [span_hashes(codes, starts, ends)]
+def word_features(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature buckets of all words, one word after another, and where each word's begin. ``sums`` are
+    the prefix sums of the text's byte codes."""
+    size, n = ends - starts, np.arange(len(starts))
+    owners, found = [n], [summed_hashes(sums, starts, ends)]
     for k in range(1, AFFIX_BYTES + 1):
         long = n[size > k]
         owners += [long, long]
-        found += [span_hashes(codes, starts[long], starts[long] + k) + np.uint64(k), span_hashes(codes, ends[long] - k, ends[long]) + np.uint64(16 + k)]
+        found += [summed_hashes(sums, starts[long], starts[long] + k) + np.uint64(k), summed_hashes(sums, ends[long] - k, ends[long]) + np.uint64(16 + k)]
     for k in GRAM_BYTES:
         count = np.maximum(size - k + 1, 0)
         owner = np.repeat(n, count)
         at = np.arange(len(owner)) - np.repeat(np.cumsum(count) - count, count) + starts[owner]
         owners.append(owner)
-        found.append(span_hashes(codes, at, at + k) + np.uint64(32 + k))
+        found.append(summed_hashes(sums, at, at + k) + np.uint64(32 + k))
     owner = np.concatenate(owners)
     order = np.argsort(owner, kind="stable")
     return (np.concatenate(found) % np.uint64(BUCKETS)).astype(np.int64)[order], np.searchsorted(owner[order], n)
 
 
+def word_scores(model: LanguageModel, sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Score of each language for every word by itself."""
+    scores = np.empty((len(starts), len(model.languages)), np.float32)
+    for at in range(0, len(starts), BLOCK_WORDS):
+        part = slice(at, at + BLOCK_WORDS)
+        buckets, begins = word_features(sums, starts[part], ends[part])
+        scores[part] = np.add.reduceat(model.weights[buckets], begins)
+    return scores
+
+
 def forward_backward(scores: np.ndarray, rows: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probability of each label for every word, and the expected number of each transition.
     ``rows`` has each sequence's first word, and the number of words as last entry."""
@@ -113,8 +126,9 @@ def fit(snippets: list[tuple[str, str]], seed: int = 7) -> LanguageModel:
     starts, ends, rows = word_spans(data, rows, _WORD_BYTES)
     truth = np.repeat([label for label, _ in runs], np.diff(rows))
     rows = np.append(rows[:-1:5], rows[-1])
-    _, one, kind = np.unique(span_hashes(_CODES[data], starts, ends), return_index=True, return_inverse=True)
-    buckets, begins = word_features(data, starts[one], ends[one])
+    sums = prefix_sums(_CODES[data])
+    _, one, kind = np.unique(summed_hashes(sums, starts, ends), return_index=True, return_inverse=True)
+    buckets, begins = word_features(sums, starts[one], ends[one])
     owner = np.repeat(np.arange(len(one)), np.diff(np.append(begins, len(buckets))))
     count = len(languages)
     wanted = np.eye(count)[truth]
@@ -178,9 +192,9 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 best, score = np.full(last - first, count), np.zeros(last - first)
                 changes = label = np.zeros(0, np.int64)
                 if len(starts):
-                    _, one, kind = np.unique(span_hashes(_CODES[data], starts, ends), return_index=True, return_inverse=True)
-                    buckets, begins = word_features(data, starts[one], ends[one])
-                    found, _ = forward_backward(np.add.reduceat(model.weights[buckets], begins)[kind], rows, model.transitions)
+                    sums = prefix_sums(_CODES[data])
+                    _, one, kind = np.unique(summed_hashes(sums, starts, ends), return_index=True, return_inverse=True)
+                    found, _ = forward_backward(word_scores(model, sums, starts[one], ends[one])[kind], rows, model.transitions)
                     sums = np.concatenate([np.zeros((1, count)), np.cumsum(found, 0)])
                     shares = (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(np.diff(rows), 1)[:, None]
                     letters = np.concatenate(([0], np.cumsum(_ASCII_LETTERS[data])))

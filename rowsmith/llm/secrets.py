@@ -1,6 +1,7 @@
 """Find leaked credentials in texts, with false positives removed by a random forest.
 
-Any long run of key characters is a candidate. The forest judges it by its length, its changes
+Any long run of key characters is a candidate, and so is whatever is assigned to a name like
+password, secret, key or token or stands as password in a URL. The forest judges it by its length, its changes
 between kinds of characters, how much of it dictionary words cover, whether it is part of a path,
 and the words beside it. It is trained on findings that people have labelled. Everything runs in
 Spark's own expressions and its machine-learning library."""
@@ -19,6 +20,19 @@ from pyspark.sql import functions as F
 CANDIDATE = r"\b[A-Za-z0-9_+/-]{16,}+={0,2}"
 #: Characters of text kept on either side of a candidate.
 CONTEXT = 60
+#: A name for credentials, perhaps inside a longer one, up to the assigned value or its opening quote.
+_ASSIGNMENT = r"(?i:passw(?:or)?d|passphrase|pwd|secret|key|token)[\w.-]*+[\"'\])]*+\s*+(?:=>|:=|={1,3}|:)\s*+[\"']?+"
+#: A quoted value ends at its quote. Any other ends at white space, or where the next name is assigned.
+_VALUE = (
+    r"(?!(?<=\")\"|(?<=')')(?:(?<=\").+?(?<!\\)(?=\")|(?<=').+?(?<!\\)(?=')"
+    r"|\S+?(?=\s|\z|[&;,][\"']?[\w.-]{1,60}[\"']?[=:]))"
+)
+#: A URL's password ends at the last @ before the path, or at the first @ if it holds a slash itself.
+_URL_USER, _URL_PASSWORD = r"://[^\s/:@]*+:", r"(?:[^\s/?#]+(?=@)|[^\s@]+(?=@))"
+_AFTER = rf"([\s\S]{{0,{CONTEXT}}})"
+#: Group 1 is the candidate, group 2 the text after it. The first pattern's match is the candidate; the
+#: others match only what leads to it, so that a value may hold further assignments.
+PATTERNS = [rf"({CANDIDATE})(?={_AFTER})", rf"{_ASSIGNMENT}(?=({_VALUE}){_AFTER})", rf"{_URL_USER}(?=({_URL_PASSWORD}){_AFTER})"]
 #: Words of the dictionary: the most frequent ones of the labelled findings' surroundings.
 DICTIONARY_WORDS = 200
 NEIGHBOUR_BUCKETS = 64
@@ -85,23 +99,27 @@ def train_secret_model(labelled: DataFrame, seed: int = 1) -> SecretModel:
 def find_candidates(documents: DataFrame) -> DataFrame:
     """``(doc_id, start, before, candidate, after)`` for every candidate in ``documents`` (doc_id,
     text); start counts characters from 0."""
-    text = F.col("text")
-    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").where(text.rlike(CANDIDATE))
-    cut = rows.select("row", "doc_id", F.split(text, CANDIDATE, -1).alias("rest"), F.regexp_extract_all(text, F.lit(CANDIDATE), F.lit(0)).alias("found"))
-
-    def finding(candidate: Column, i: Column) -> Column:
-        before = F.get("rest", i)
+    text, pattern, leads = F.col("text"), F.col("pattern"), F.col("kind") > 0
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    rows = rows.select("*", F.posexplode(F.array(*map(F.lit, PATTERNS))).alias("kind", "pattern")).where(F.regexp_like(text, pattern))
+    groups = [F.regexp_extract_all(text, pattern, F.lit(i)).alias(name) for i, name in enumerate(["match", "candidate", "after"])]
+    cut = rows.select("row", "doc_id", "kind", F.split(text, pattern, -1).alias("rest"), *groups)
+
+    def finding(found: Column, i: Column) -> Column:
+        rest = F.get("rest", i)
         return F.struct(
             i.alias("i"),
-            F.length(before).alias("gap"),
-            F.right(before, F.lit(CONTEXT)).alias("before"),
-            candidate.alias("candidate"),
-            F.left(F.get("rest", i + 1), F.lit(CONTEXT)).alias("after"),
+            (F.length(rest) + F.length(found.match)).alias("step"),
+            F.right(F.concat(rest, F.when(leads, found.match).otherwise("")), F.lit(CONTEXT)).alias("before"),
+            found.candidate.alias("candidate"),
+            found.after.alias("after"),
         )
 
-    found = cut.select("row", "doc_id", F.explode(F.transform("found", finding)).alias("f")).select("row", "doc_id", "f.*")
-    so_far = F.sum(F.col("gap") + F.length("candidate")).over(Window.partitionBy("row").orderBy("i"))
-    return found.withColumn("start", so_far - F.length("candidate")).select("doc_id", "start", "before", "candidate", "after")
+    found = cut.select("row", "doc_id", "kind", F.explode(F.transform(F.arrays_zip("match", "candidate", "after"), finding)).alias("f"))
+    end = F.sum("step").over(Window.partitionBy("row", "kind").orderBy("i"))
+    placed = found.select("row", "doc_id", "kind", "f.*").repartition("row").withColumn("start", end - F.when(leads, 0).otherwise(F.length("candidate")))
+    # Several patterns may find the same place.
+    return placed.dropDuplicates(["row", "start", "candidate"]).select("doc_id", "start", "before", "candidate", "after")
 
 
 def find_secrets(documents: DataFrame, model: SecretModel) -> DataFrame:

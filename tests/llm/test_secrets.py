@@ -44,3 +44,19 @@ def test_nothing_to_learn_and_nothing_to_scan(spark, model):
     with pytest.raises(ValueError):
         secrets.train_secret_model(spark.createDataFrame([], "before string, candidate string, after string, secret boolean"))
     assert secrets.find_secrets(spark.createDataFrame([], "doc_id long, text string"), model).collect() == []
+
+
+def test_assigned_values_and_url_passwords_of_any_length(spark):
+    # Invented credentials.
+    texts = {
+        "password=hunter2secret": ["hunter2secret"],
+        "postgres://app:S3cr3t!pw@db/x redis://:p@ss@h": ["S3cr3t!pw", "p@ss"],
+        '{"password": "a b\\"c", "token":"", "key":"x"}': ['a b\\"c', "x"],
+        "?api_key=k1!&Token=t2#&u=3": ["k1!", "t2#"],
+        "😀 pwd: p@ss;w0rd\nsecret = 'it is'": ["p@ss;w0rd", "it is"],
+        "the monkey sat": [],
+    }
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(secrets.find_candidates(df).collect())
+    assert [(r.doc_id, r.candidate) for r in found] == [(i, c) for i, found in enumerate(texts.values()) for c in found]
+    assert all(list(texts)[r.doc_id][r.start :].startswith(r.candidate) for r in found)

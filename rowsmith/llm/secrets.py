@@ -39,6 +39,8 @@ NEIGHBOUR_BUCKETS = 64
 #: The forest is fitted on about this many labelled findings, drawn by hash.
 TRAINING_FINDINGS = 20_000
 _NUMBERS = ["length", "digits", "capitals", "kind_changes", "case_changes", "vowels", "coverage", "slashes", "in_path", "assigned", "quoted"]
+#: So many earlier matches, of four characters or more each, fill the context.
+_EARLIER = -(-CONTEXT // 4)
 
 
 @dataclass
@@ -104,13 +106,16 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     rows = rows.select("*", F.posexplode(F.array(*map(F.lit, PATTERNS))).alias("kind", "pattern")).where(F.regexp_like(text, pattern))
     groups = [F.regexp_extract_all(text, pattern, F.lit(i)).alias(name) for i, name in enumerate(["match", "candidate", "after"])]
     cut = rows.select("row", "doc_id", "kind", F.split(text, pattern, -1).alias("rest"), *groups)
+    tail = F.zip_with("rest", "match", lambda rest, match: F.right(F.concat(rest, F.coalesce(match, F.lit(""))), F.lit(CONTEXT)))
+    cut = cut.withColumn("tails", tail)
 
     def finding(found: Column, i: Column) -> Column:
         rest = F.get("rest", i)
+        earlier = F.array_join(F.slice("tails", F.greatest(i - _EARLIER, F.lit(0)) + 1, F.least(i, F.lit(_EARLIER))), "")
         return F.struct(
             i.alias("i"),
             (F.length(rest) + F.length(found.match)).alias("step"),
-            F.right(F.concat(rest, F.when(leads, found.match).otherwise("")), F.lit(CONTEXT)).alias("before"),
+            F.right(F.concat(earlier, rest, F.when(leads, found.match).otherwise("")), F.lit(CONTEXT)).alias("before"),
             found.candidate.alias("candidate"),
             found.after.alias("after"),
         )

@@ -60,3 +60,13 @@ def test_assigned_values_and_url_passwords_of_any_length(spark):
     found = sorted(secrets.find_candidates(df).collect())
     assert [(r.doc_id, r.candidate) for r in found] == [(i, c) for i, found in enumerate(texts.values()) for c in found]
     assert all(list(texts)[r.doc_id][r.start :].startswith(r.candidate) for r in found)
+
+
+def test_context_is_that_of_the_whole_text(spark):
+    # Invented credentials.
+    texts = ["aws_secret_access_key=wJalrXUtnFEMI/K7MDENG and more", "😀 GITHUB_ACCESS_TOKEN=ghp_0123456789abcdef", "key=a&" * 40 + "0123456789abcdef " * 9]
+    found = secrets.find_candidates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert len(found) == 2 + 2 + 40 + 9
+    for r in found:
+        text, end = texts[r.doc_id], r.start + len(r.candidate)
+        assert (r.before, r.candidate, r.after) == (text[max(0, r.start - 60) : r.start], text[r.start : end], text[end : end + 60])

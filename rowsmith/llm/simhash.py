@@ -81,10 +81,12 @@ def near_duplicates(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataF
 
 def keep_one_of_each(documents: DataFrame, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """One row of each group of near-duplicates, that with the smallest doc_id, columns as given.
-    Of rows that repeat a doc_id, one is kept."""
-    kept = near_duplicates(documents, shingle).where("doc_id = component_id").select("doc_id").distinct()
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.col("text").desc()))
-    return documents.join(kept, "doc_id", "left_semi").withColumn("__place", place).where("__place = 1").select(*documents.columns)
+    Rows without a doc_id come last. Of rows that share a doc_id, the hash of the text decides, so
+    repeated ids and nulls lose no text that stands alone."""
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    kept = near_duplicates(documents.select(key.alias("doc_id"), "text"), shingle).where("doc_id = component_id").select(F.col("doc_id").alias("__key")).distinct()
+    place = F.row_number().over(Window.partitionBy("__key").orderBy("__key"))
+    return documents.withColumn("__key", key).join(kept, "__key", "left_semi").withColumn("__place", place).where("__place = 1").select(*documents.columns)
 
 
 def near_duplicates_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,6 +57,14 @@ def test_matches_all_pairs(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(groups.values()))
 
 
+def test_repeated_and_missing_ids_lose_no_text(spark):
+    a, b, c, d = ("one two three four", "red green blue black", "north south east west", "spring summer autumn winter")
+    for first, second in ((a, b), (b, a)):
+        rows = [(5, first), (5, second), (3, second), (None, c), (None, c), (None, d), (None, a), (5, None)]
+        kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+        assert sorted(map(tuple, kept), key=repr) == sorted([(5, first), (3, second), (None, c), (None, d), (5, None)], key=repr)
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 

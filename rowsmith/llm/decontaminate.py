@@ -93,14 +93,14 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Words are runs of ASCII letters and digits and of characters outside ASCII, compared without
     regard to ASCII case. A null or wordless text has no words and no hits; a wordless benchmark
-    text is never found. Repeated rows each get their own result row. Other columns are ignored.
+    text is never found. One without an item_id counts as hit, but items can't name it. Repeated rows each get their own result row. Other columns are ignored.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.monotonically_increasing_id().alias("row"), F.col("item_id").alias("id"), "text")
     known = (
         _fingerprints(items, list(range(1, WINDOW_WORDS + 1)))
         .where("span is not null")
-        .select("fingerprint", "span", "length", F.col("id").alias("item_id"))
+        .select("fingerprint", "span", "length", F.col("id").alias("item_id"), F.lit(True).alias("matched"))
         .distinct()
         .persist()
     )
@@ -112,7 +112,7 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         _fingerprints(rows, lengths, blocks)
         .withColumn("fingerprint", F.coalesce("fingerprint", "row"))
         .join(known.drop("length"), ["fingerprint", "span"], "left")
-        .where("start is null or item_id is not null")
+        .where("start is null or matched")
     )
     before = Window.partitionBy("row").orderBy("start", "length").rowsBetween(Window.unboundedPreceding, -1)
     end = F.col("start") + F.col("length")

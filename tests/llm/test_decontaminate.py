@@ -61,3 +61,10 @@ def test_only_contaminated_documents_go(spark):
     kept = drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
     assert kept.columns == docs.columns
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3]
+
+
+def test_benchmark_texts_without_an_id_count(spark):
+    item = " ".join(f"w{i}" for i in range(20))
+    docs = spark.createDataFrame([(1, item), (2, "other words")], "doc_id long, text string")
+    got = benchmark_overlap(docs, spark.createDataFrame([(None, item)], "item_id long, text string")).collect()
+    assert sorted(map(tuple, got)) == [(1, 20, 20, [], True), (2, 2, 0, [], False)]

@@ -16,14 +16,14 @@ from rowsmith.llm import decontaminate, language, mixing, simhash, tokens
 from rowsmith.session import checkpoint_root
 from rowsmith.sources import read_table
 
-#: Texts whose likeliest language covers less than this share of their words are rejected.
-LEAST_LANGUAGE_SHARE = 0.5
+#: Texts are rejected if the model gives the likeliest language of a word less than this on average.
+LEAST_CERTAINTY = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Reject documents without a letter and those in no main language."""
+    """Reject documents without a letter and those in no main language. A text may mix languages."""
     found = language.label_languages(docs, language.train_language_model(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)).select("doc_id")
+    rejected = found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("certainty") < LEAST_CERTAINTY)).select("doc_id")
     return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
 
 

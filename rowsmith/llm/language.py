@@ -169,11 +169,12 @@ def train_language_model(labelled: DataFrame) -> LanguageModel:
 
 
 def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
-    """``(doc_id, lang_pred, score, runs)`` for every row of ``documents`` (doc_id, text).
+    """``(doc_id, lang_pred, score, certainty, runs)`` for every row of ``documents`` (doc_id, text).
 
     ``runs`` lists the word number and language at which each run of one language begins, words
-    being runs of letters. lang_pred has the most words by probability and score is its share. A null
-    text or one without a letter is ``und`` with score 0, as is every text under a model that saw no
+    being runs of letters. lang_pred has the most words by probability and score is its share.
+    certainty is the mean probability of each word's own likeliest language, however many there are. A
+    null text or one without a letter is ``und`` with score and certainty 0, as is every text under a model that saw no
     language. Repeated rows each get a result row. Other columns are ignored.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
@@ -189,7 +190,7 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 if not count or not len(starts):
                     rows = np.zeros_like(rows)
                     starts = starts[:0]
-                best, score = np.full(last - first, count), np.zeros(last - first)
+                best, score, certainty = np.full(last - first, count), np.zeros(last - first), np.zeros(last - first)
                 changes = label = np.zeros(0, np.int64)
                 if len(starts):
                     sums = prefix_sums(_CODES[data])
@@ -197,12 +198,15 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                     found, _ = forward_backward(word_scores(model, sums, starts[one], ends[one])[kind], rows, model.transitions)
                     sums = np.concatenate([np.zeros((1, count)), np.cumsum(found, 0)])
                     shares = (sums[rows[1:]] - sums[rows[:-1]]) / np.maximum(np.diff(rows), 1)[:, None]
+                    sure = np.concatenate(([0], np.cumsum(found.max(1))))
+                    sure = (sure[rows[1:]] - sure[rows[:-1]]) / np.maximum(np.diff(rows), 1)
                     letters = np.concatenate(([0], np.cumsum(_ASCII_LETTERS[data])))
                     plain = letters[bytes_at[1:]] > letters[bytes_at[:-1]]
                     for i in np.flatnonzero(~plain & (np.diff(rows) > 0)):
                         plain[i] = any(map(str.isalpha, data[bytes_at[i] : bytes_at[i + 1]].tobytes().decode()))
                     best = np.where(plain, shares.argmax(1), count)
                     score = np.where(plain, np.clip(shares.max(1), 0, 1), 0)
+                    certainty = np.where(plain, np.clip(sure, 0, 1), 0)
                     label = found.argmax(1)
                     new = np.concatenate(([True], label[1:] != label[:-1]))
                     new[rows[:-1][np.diff(rows) > 0]] = True
@@ -212,9 +216,9 @@ def label_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
                 row = np.searchsorted(rows, changes, "right") - 1
                 runs = pa.StructArray.from_arrays([pa.array((changes - rows[row]).astype(np.int32)), names.take(pa.array(label))], ["word", "lang"])
                 runs = pa.ListArray.from_arrays(pa.array(np.searchsorted(changes, rows).astype(np.int32)), runs)
-                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], names.take(pa.array(best)), pa.array(score), runs], names=schema.names)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[first:last], names.take(pa.array(best)), pa.array(score), pa.array(certainty), runs], names=schema.names)
 
-    schema = documents.select("doc_id").schema.add("lang_pred", "string").add("score", "double")
+    schema = documents.select("doc_id").schema.add("lang_pred", "string").add("score", "double").add("certainty", "double")
     schema = schema.add("runs", documents.sparkSession.createDataFrame([], "runs array<struct<word:int,lang:string>>").schema["runs"].dataType)
     return documents.select("doc_id", "text").mapInArrow(scan, schema)
 

@@ -14,6 +14,14 @@ def test_stages(spark, sf001):
     assert counts[0] >= counts[1] > counts[2] > counts[3] < counts[4]
 
 
+def test_texts_in_several_languages_stay(spark):
+    words = {"en": "the house and this water with", "de": "das Haus und nicht schön ich", "fr": "les maisons où très avec être", "es": "los niños pero señor muy están"}
+    rows = [(i, lang, " ".join([text] * 5)) for i, (lang, text) in enumerate(words.items())]
+    rows += [(10, "en", " ".join(" ".join([text] * 5) for text in words.values())), (11, "en", "123 ...")]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, "doc_id long, lang string, text string"), "")
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 3, 10]
+
+
 def test_odd_rows(spark, odd_dir):
     found = corpus_pipeline.run(spark, odd_dir)
     assert found.columns == ["doc_id", "start", "n_tokens", "ids_crc32"]

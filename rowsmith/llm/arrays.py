@@ -86,3 +86,15 @@ def byte_codes(seed: int, fold_case: bool = False) -> np.ndarray:
     if fold_case:
         codes[65:91] = codes[97:123]
     return codes
+
+
+def span_strings(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of every span as an Arrow string; spans may overlap and must hold whole characters."""
+    offsets = np.concatenate(([0], np.cumsum(ends - starts)))
+    taken = data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], ends - starts)]
+    return pa.Array.from_buffers(pa.large_string(), len(starts), [None, pa.py_buffer(offsets.astype(np.int64)), pa.py_buffer(taken)])
+
+
+def lower_ascii(data: np.ndarray) -> np.ndarray:
+    """UTF-8 bytes with A-Z lower-cased."""
+    return np.where((data >= 65) & (data <= 90), data + np.uint8(32), data)

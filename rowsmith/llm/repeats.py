@@ -53,9 +53,22 @@ def _stretches(codes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, ...]:
     inside = np.concatenate(([False], valid, [False]))
     first = np.flatnonzero(valid & (change[:-1] | ~inside[:-2]))
     last = np.flatnonzero(valid & (change[1:] | ~inside[2:]))
-    here = (grams == anchors[np.minimum(at, len(anchors) - 1)]) | (grams == anchors[np.maximum(at - _WIDTH + 1, 0)])
-    seen = np.concatenate(([0], np.cumsum(here)))
-    return first, last, anchors[first], span_hashes(codes, first, last + PASSAGE_BYTES, _OTHER_BASE), seen[last + _WIDTH] - seen[first] > 1
+    again = _occurrences(grams, anchors[first], first, last + _WIDTH) > 1
+    return first, last, anchors[first], span_hashes(codes, first, last + PASSAGE_BYTES, _OTHER_BASE), again
+
+
+def _occurrences(grams: np.ndarray, wanted: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """How often each of ``wanted`` stands in ``grams[first:end]``."""
+    kinds = np.unique(wanted)
+    bits = np.uint64((1 << 20) - 1)
+    maybe = np.zeros(1 << 20, bool)
+    maybe[kinds & bits] = True
+    at = np.flatnonzero(maybe[grams & bits])
+    kind = np.minimum(np.searchsorted(kinds, grams[at]), len(kinds) - 1)
+    same = kinds[kind] == grams[at]
+    places = np.sort(kind[same] << 40 | at[same])
+    kind = np.searchsorted(kinds, wanted) << 40
+    return np.searchsorted(places, kind | end) - np.searchsorted(places, kind | first)
 
 
 def _stretch_key(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
@@ -63,13 +76,14 @@ def _stretch_key(ids: np.ndarray, first: np.ndarray) -> np.ndarray:
 
 
 def _scan(texts: DataFrame, blocks=None) -> DataFrame:
-    """All stretches of ``texts`` (id, text); with a filter of stretch keys, the single passages of
+    """All stretches of ``texts`` (id, mark, text); with a filter of stretch keys, the single passages of
     the stretches that may be in it, ``first`` and ``last`` both being the passage's start."""
 
     def scan(batches):
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False)
-            for top, end, data, rows in byte_chunks(batch.column(1)):
+            marks = batch.column(1).to_numpy(zero_copy_only=False)
+            for top, end, data, rows in byte_chunks(batch.column(2)):
                 codes = _CODES[data]
                 first, last, anchors, whole, again = _stretches(codes, rows)
                 row = np.searchsorted(rows, first, "right") - 1
@@ -84,10 +98,10 @@ def _scan(texts: DataFrame, blocks=None) -> DataFrame:
                     whole = span_hashes(codes, first, first + PASSAGE_BYTES, _OTHER_BASE)
                 for at in range(0, len(first), 100_000):
                     part = slice(at, at + 100_000)
-                    values = [own, first - rows[row], last - rows[row], anchors.view(np.int64), whole.view(np.int64), keys.view(np.int64), again]
-                    yield pa.RecordBatch.from_arrays([pa.array(v[part]) for v in values], names=["id", "first", "last", "anchor", "whole", "key", "again"])
+                    values = [own, marks[top:end][row], first - rows[row], last - rows[row], anchors.view(np.int64), whole.view(np.int64), keys.view(np.int64), again]
+                    yield pa.RecordBatch.from_arrays([pa.array(v[part]) for v in values], names=["id", "mark", "first", "last", "anchor", "whole", "key", "again"])
 
-    return texts.mapInArrow(scan, "id long, first long, last long, anchor long, whole long, key long, again boolean")
+    return texts.mapInArrow(scan, "id long, mark long, first long, last long, anchor long, whole long, key long, again boolean")
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -101,18 +115,22 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     checkpoint_root(spark)
-    texts = documents.select(F.xxhash64("doc_id", "text").alias("id"), "text", "doc_id")
-    stretches = _scan(texts.select("id", "text")).checkpoint()
+    # A row is known by two hashes of its id and text; rows that agree in both are copies.
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("id"), F.xxhash64(F.lit(1), "text", "doc_id").alias("mark"), "text", "doc_id")
+    stretches = _scan(texts.select("id", "mark", "text")).checkpoint()
     kinds = stretches.groupBy("anchor", "whole").agg(F.count("*").alias("n"), F.min("key").alias("key"), F.max("again").alias("again"))
     anchors = kinds.groupBy("anchor").agg(F.count("*").alias("kinds"), F.max("again").alias("any_again"))
     kinds = kinds.join(anchors.where("kinds > 1 or any_again"), "anchor", "left").select("anchor", "whole", "n", "key", F.col("kinds").isNotNull().alias("mixed")).where("n > 1 or mixed").checkpoint()
-    copied = stretches.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("id", "first", "last")
+    copied = stretches.join(kinds.where("n > 1").select("anchor", "whole"), ["anchor", "whole"]).select("id", "mark", "first", "last")
     # One stretch of each kind stands for all of its copies.
     blocks = spark.sparkContext.broadcast(bloom_filter(kinds.where("mixed"), "key"))
-    single = _scan(texts.select("id", "text"), blocks).select("id", "first", "anchor", "whole")
+    single = _scan(texts.select("id", "mark", "text"), blocks).select("id", "mark", "first", "anchor", "whole")
     equal = F.count("*").over(Window.partitionBy("anchor", "whole"))
-    alone = single.withColumn("n", equal).where("n > 1").select("id", "first", F.col("first").alias("last"))
-    spans = copied.union(alone).groupBy("id").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+    # Starts in a row become one span.
+    nth = F.dense_rank().over(Window.partitionBy("id", "mark").orderBy("first"))
+    alone = single.withColumn("n", equal).where("n > 1").select("id", "mark", "first", (F.col("first") - nth).alias("run"))
+    alone = alone.groupBy("id", "mark", "run").agg(F.min("first").alias("first"), F.max("first").alias("last")).drop("run")
+    spans = copied.union(alone).groupBy("id", "mark").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
 
     def cut(batches):
         for batch in batches:
@@ -130,7 +148,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())], names=schema.names)
 
     schema = documents.select("doc_id").schema.add("n_bytes", "long").add("n_removed", "long").add("n_spans", "long").add("kept", "binary")
-    return texts.join(spans, "id", "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
+    return texts.join(spans, ["id", "mark"], "left").select("doc_id", "text", "spans").mapInArrow(cut, schema)
 
 
 def remove_repeats_query(spark: SparkSession, data_dir: str) -> DataFrame:

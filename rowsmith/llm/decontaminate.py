@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.arrays import byte_chunks, byte_codes, span_hashes, word_spans
 from rowsmith.llm.bloom import bloom_filter, might_contain
+from rowsmith.llm.stored import drop_texts, text_key
 from rowsmith.sources import read_table
 
 #: A window is this many words; a shorter benchmark text is one window.
@@ -127,9 +128,9 @@ def benchmark_overlap(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``documents`` whose doc_id is not that of a contaminated text, columns as given."""
-    bad = benchmark_overlap(documents, benchmark).where("contaminated").select("doc_id")
-    return documents.join(bad, "doc_id", "left_anti").select(*documents.columns)
+    """The rows of ``documents`` whose text isn't contaminated, columns as given."""
+    found = benchmark_overlap(documents.select(text_key().alias("doc_id"), "text"), benchmark)
+    return drop_texts(documents, found.where("contaminated"))
 
 
 def benchmark_overlap_query(spark: SparkSession, data_dir: str) -> DataFrame:

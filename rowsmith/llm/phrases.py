@@ -7,8 +7,6 @@ two chunks share are counted in the later one only."""
 
 from __future__ import annotations
 
-import uuid
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -16,6 +14,7 @@ from pyspark.sql import functions as F
 
 from rowsmith.llm.arrays import byte_chunks, byte_codes, lower_ascii, mix, prefix_sums, span_hashes, span_strings, summed_hashes, word_spans
 from rowsmith.llm.bloom import bloom_filter, might_contain
+from rowsmith.llm.stored import stored
 from rowsmith.session import checkpoint_root
 from rowsmith.sources import read_table
 
@@ -135,11 +134,9 @@ def collocations(documents: DataFrame, most_words: int = 3, least: int = 10, cov
     byte order. A null lang is ``und``; a null text has no words; repeated rows all count; other columns
     are ignored.
     """
-    spark = documents.sparkSession
-    path = f"{checkpoint_root(spark)}/phrases-{uuid.uuid4().hex}"
+    checkpoint_root(documents.sparkSession)
     texts = documents.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    parse_chunks(texts, most_words - 1).write.parquet(path)
-    counts = count_phrases(spark.read.parquet(path), most_words, least).checkpoint()
+    counts = count_phrases(stored(parse_chunks(texts, most_words - 1), "chunks"), most_words, least).checkpoint()
     phrases = counts.where("words > 1").select("lang", "phrase", F.col("n").alias("a"), F.split("phrase", " ").alias("words"))
     cut = phrases.select("lang", "phrase", "a", "words", F.explode(F.sequence(F.lit(1), F.size("words") - 1)).alias("k"))
     part = lambda first, size: F.array_join(F.slice("words", first, size), " ")

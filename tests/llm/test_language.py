@@ -47,5 +47,5 @@ def test_held_out_accuracy_and_switches(spark, sf001):
 
 def test_nothing_to_learn_from(spark):
     df = spark.createDataFrame([(1, "some words", None)], "doc_id long, text string, lang string")
-    assert [tuple(r) for r in language.identify_languages(df).collect()] == [(1, "und", 0.0, [])]
+    assert [tuple(r) for r in language.identify_languages(df).collect()] == [(1, "und", 0.0, 0.0, [])]
     assert language.identify_languages(df.limit(0)).collect() == []

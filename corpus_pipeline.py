@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.llm import decontaminate, language, mixing, simhash, tokens
+from rowsmith.llm.stored import drop_texts, text_key
 from rowsmith.session import checkpoint_root
 from rowsmith.sources import read_table
 
@@ -22,9 +23,8 @@ LEAST_CERTAINTY = 0.5
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Reject documents without a letter and those in no main language. A text may mix languages."""
-    found = language.label_languages(docs, language.train_language_model(docs))
-    rejected = found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("certainty") < LEAST_CERTAINTY)).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(*docs.columns)
+    found = language.label_languages(docs.select(text_key().alias("doc_id"), "text"), language.train_language_model(docs))
+    return drop_texts(docs, found.where((F.col("lang_pred") == language.UNDETERMINED) | (F.col("certainty") < LEAST_CERTAINTY)))
 
 
 def keep_one_near_duplicate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

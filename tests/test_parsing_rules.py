@@ -118,6 +118,8 @@ def test_winery_csv_edge_cases(spark):
     assert got == {
         0: ("A, Ltd.", "US", "California", "Napa", "Zin", "90", "10"),
         1: ('Say "hi"', "US", "California", "", "Zin", "x", ""),
+        # A quote counts only if it encloses the whole field.
+        5: ('"open', "US", "California", "Napa", "Zin", "90", "10"),
         6: ("", "", "", "", "", "", ""),
     }
 

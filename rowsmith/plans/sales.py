@@ -112,17 +112,24 @@ def is_valid_sale_line(line: str = "line") -> Column:
     return text.rlike(VALID_SALE_LINE) & sold_at.isNotNull() & unit_price.isNotNull() & quantity.isNotNull()
 
 
-def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW) -> DataFrame:
+def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW, numbers: tuple[str, ...] = ("unit_price", "quantity")) -> DataFrame:
     """Typed sales: one row per valid distinct ``line_id``, with the ``raw`` log columns kept.
 
-    Copies are dropped first. A line is valid by :func:`is_valid_sale_line`, which is exactly when :func:`check_purchase_lines` finds no reason; this
-    compact test keeps the generated code small, and the rule-by-rule reasons are computed only
-    by the jobs that report them.
+    Copies are dropped first. A line is valid if :func:`check_purchase_lines` finds no reason against it;
+    the whole-line pattern keeps this test cheap, and what passes is split and typed once.
+
+    A price or quantity can have too many digits for its column. A job names in ``numbers`` those that it
+    returns or adds up, and lines where they don't fit are left out. In other jobs such a line counts like
+    any sale: its quantity is the largest that the column holds, and its price is NULL.
     """
     if "line_id" not in raw or "line" not in raw:
         raise ValueError(f"raw columns must include line_id and line, got {raw}")
-    distinct = distinct_lines(log.select(*raw))
-    return distinct.where(is_valid_sale_line()).select(*raw, *_typed_fields(F.col("line")))
+    shaped = distinct_lines(log.select(*raw)).where(F.coalesce("line", F.lit("")).rlike(VALID_SALE_LINE))
+    # inline() computes the fields once; a plain select would do so again in the filter below.
+    typed = shaped.select(*raw, F.inline(F.array(F.struct(*_typed_fields(F.col("line"))))))
+    for column in ("sold_at", *numbers):
+        typed = typed.where(F.col(column).isNotNull())
+    return typed if "quantity" in numbers else typed.withColumn("quantity", F.coalesce("quantity", F.lit(2**63 - 1)))
 
 
 def with_revenue(df: DataFrame) -> DataFrame:
@@ -214,7 +221,7 @@ def write_sales_cleanup(cleaned: DataFrame, path: str) -> None:
 
 def seller_tiers(log: DataFrame, top: int = 1000, poor: int = 5) -> DataFrame:
     """Route sale lines to ``top`` (quantity >= top) and ``poor`` (quantity <= poor), independently."""
-    s = sales(log, LINE_ONLY)
+    s = sales(log, LINE_ONLY, numbers=())
     tagged = tagged_split(s, {"top": F.col("quantity") >= top, "poor": F.col("quantity") <= poor})
     return tagged.select("line_id", "tag", "product")
 
@@ -226,7 +233,7 @@ def write_seller_tiers(tiers: DataFrame, path: str) -> None:
 
 def top_sellers_on_offer(log: DataFrame, offers: DataFrame, threshold: int = 90) -> DataFrame:
     """Sale lines with quantity >= threshold whose product id is on the offer list (exact text)."""
-    big = sales(log, LINE_ONLY).filter(F.col("quantity") >= threshold).select("line_id", "product_id", "product")
+    big = sales(log, LINE_ONLY, numbers=()).filter(F.col("quantity") >= threshold).select("line_id", "product_id", "product")
     return semi_join(big, offers, "product_id")
 
 
@@ -350,20 +357,24 @@ def product_sale_lists(log: DataFrame) -> DataFrame:
 
 def product_name_variants(log: DataFrame) -> DataFrame:
     """Product ids sold under two or more exact name texts, with the sorted names."""
-    pairs = sales(log, LINE_ONLY).select("product_id", "product").distinct()
+    pairs = sales(log, LINE_ONLY, numbers=()).select("product_id", "product").distinct()
     out = pairs.groupBy("product_id").agg(F.sort_array(F.collect_list("product")).alias("names"), F.count(F.lit(1)).alias("name_count"))
     return out.filter(F.col("name_count") >= 2)
 
 
 def duplicate_sale_lines(log: DataFrame) -> DataFrame:
-    """Sale line texts delivered under two or more line ids, with the sorted ids."""
-    out = sales(log, LINE_ONLY).groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
+    """Sale line texts delivered under two or more line ids, with the sorted ids.
+
+    Lines are counted by a hash of their text first, so that ids are gathered for repeated ones only."""
+    s = sales(log, LINE_ONLY, numbers=()).select("line_id", "line", F.xxhash64("line").alias("_h"))
+    repeated = s.groupBy("_h").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1")
+    out = semi_join(s, repeated, "_h").groupBy("line").agg(F.count(F.lit(1)).alias("copies"), F.sort_array(F.collect_list("line_id")).alias("line_ids"))
     return out.filter(F.col("copies") >= 2)
 
 
 def product_price_changes(log: DataFrame) -> DataFrame:
     """Sales whose unit price differs from the previous sale of the same product (by time, then id)."""
-    s = sales(log, LINE_ONLY).select("line_id", "product_id", "sold_at", "unit_price")
+    s = sales(log, LINE_ONLY, numbers=("unit_price",)).select("line_id", "product_id", "sold_at", "unit_price")
     prev = previous_value(s, "product_id", ["sold_at", "line_id"], "unit_price", "previous_price")
     changed = prev.filter(F.col("previous_price").isNotNull() & (F.col("unit_price") != F.col("previous_price")))
     return changed.select("line_id", "product_id", "sold_at", "previous_price", "unit_price")
@@ -380,7 +391,7 @@ def product_sale_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Sales received more than ``threshold_seconds`` after they happened (sale time read as UTC)."""
-    s = sales(log, ("line_id", "received_at", "line"))
+    s = sales(log, ("line_id", "received_at", "line"), numbers=())
     sold_micros = epoch_micros("sold_at")
     delay = F.unix_micros("received_at") - sold_micros
     out = s.select(
@@ -392,7 +403,7 @@ def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
 def late_arrivals_by_store(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """Per store (feed text before its first '/'): sales, sales received more than
     ``threshold_seconds`` after they happened, and their share, to find slow uploaders."""
-    s = sales(log, ALL_RAW)
+    s = sales(log, ALL_RAW, numbers=())
     delay = F.unix_micros("received_at") - epoch_micros("sold_at")
     late = (delay > F.lit(threshold_seconds * 1_000_000)).cast("int")
     per_store = s.groupBy(F.substring_index("feed", "/", 1).alias("store")).agg(
@@ -457,7 +468,7 @@ def sales_without_offer(log: DataFrame, offers: DataFrame) -> DataFrame:
 
 def offers_without_sales(log: DataFrame, offers: DataFrame) -> DataFrame:
     """Offers rows whose product never sold; the sold ids are reduced to distinct keys first."""
-    sold = sales(log, LINE_ONLY).select("product_id").distinct()
+    sold = sales(log, LINE_ONLY, numbers=()).select("product_id").distinct()
     return anti_join(offers, sold, "product_id").select("product_id", "offer_type", "offer_value")
 
 
@@ -481,7 +492,7 @@ def offer_list_check(offers: DataFrame) -> DataFrame:
 
 def approx_distinct_products_daily(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact lines and estimated distinct product ids per sale date."""
-    s = sales(log, LINE_ONLY).withColumn("sale_date", F.to_date("sold_at"))
+    s = sales(log, LINE_ONLY, numbers=()).withColumn("sale_date", F.to_date("sold_at"))
     return s.groupBy("sale_date").agg(
         F.count(F.lit(1)).alias("lines"), F.approx_count_distinct("product_id", rsd).cast("double").alias("distinct_products")
     )
@@ -496,7 +507,7 @@ def approx_quantity_quantiles(log: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def heavy_hitter_products(log: DataFrame, share: float = 0.01) -> DataFrame:
     """Product ids carrying at least ``share`` of all sale lines, with their line counts."""
-    return heavy_hitters(sales(log, LINE_ONLY), "product_id", share, "lines_estimate")
+    return heavy_hitters(sales(log, LINE_ONLY, numbers=()), "product_id", share, "lines_estimate")
 
 
 def sales_sample(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:

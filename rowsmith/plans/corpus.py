@@ -146,6 +146,22 @@ def doc_text_stats(lines: DataFrame) -> DataFrame:
     )
 
 
+def corpus_phrases(lines: DataFrame) -> DataFrame:
+    """Pairs of neighbouring words of a line that occur together more often than chance.
+
+    expected is how often they would if words were mixed at random. Pairs are counted first; their first
+    and second words are added up from those counts."""
+    own = words("value", UNICODE_WORD)
+    pairs = lines.select(own.alias("w")).select(F.explode(F.arrays_zip(F.expr("slice(w, 1, greatest(size(w) - 1, 0))").alias("first"), F.expr("slice(w, 2, size(w))").alias("second"))).alias("p"))
+    counts = pairs.groupBy("p.first", "p.second").agg(F.count(F.lit(1)).alias("count"))
+    of = {side: counts.groupBy(side).agg(F.sum("count").cast("decimal(19,0)").alias(f"of_{side}")) for side in ("first", "second")}
+    total = counts.agg(F.sum("count")).scalar().cast("decimal(19,0)")
+    both = F.col("of_first") * F.col("of_second")
+    expected = both.cast("double") / total.cast("double")
+    joined = counts.join(of["first"], "first").join(of["second"], "second").where(F.col("count").cast("decimal(19,0)") * total > both)
+    return joined.select("first", "second", "count", expected.alias("expected"), ((F.col("count") - expected) / F.sqrt("count")).alias("score"))
+
+
 def corpus_substring_search(lines: DataFrame, text: str = "Company") -> DataFrame:
     """Lines holding ``text`` literally (case-sensitive), with their file and line number."""
     return substring_filter(lines, "value", text).select("line_id", "doc", "line_no")
@@ -221,3 +237,7 @@ def corpus_substring_search_query(spark: SparkSession, data_dir: str) -> DataFra
 
 def corpus_repeated_lines_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return corpus_repeated_lines(_lines(spark, data_dir))
+
+
+def corpus_phrases_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_phrases(_lines(spark, data_dir))

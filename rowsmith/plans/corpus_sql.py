@@ -89,3 +89,13 @@ SELECT doc, word, count, count(*) OVER (PARTITION BY word) AS docs,
     count / sum(count) OVER (PARTITION BY doc) * ln((SELECT count(*) FROM (SELECT DISTINCT doc FROM c)) / count(*) OVER (PARTITION BY word)) AS weight
 FROM c
 """
+
+CORPUS_PHRASES_SQL = r"""
+WITH w AS (SELECT line_id, regexp_extract_all(value, '[\p{L}\p{N}_'']+') AS w FROM corpus_lines
+), p AS (SELECT w[i] AS first, w[i + 1] AS second FROM (SELECT w, unnest(range(1, len(w))) AS i FROM w)
+), c AS (
+    SELECT first, second, count(*) AS count, sum(count(*)) OVER (PARTITION BY first) AS a, sum(count(*)) OVER (PARTITION BY second) AS b, sum(count(*)) OVER () AS n
+    FROM p GROUP BY first, second
+)
+SELECT first, second, count, a * b / n AS expected, (count - a * b / n) / sqrt(count) AS score FROM c WHERE count * n > a * b
+"""

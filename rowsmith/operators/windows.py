@@ -131,3 +131,18 @@ def gap_sessions(
     return done.withColumn("session_start", F.coalesce("_open", "_carry")).drop(
         "_rn", "_prev_ts", "_prev_last", "_first_starts", "_start", "_bucket", "_open", "_carry"
     )
+
+
+def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out: str, bucket: Column) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the rows of ``key`` up to and including this one, in the
+    order of ``order``, which must tell rows apart.
+
+    ``bucket`` cuts that order into parts, so it never falls along it. Rows are summed within a part,
+    however many share the key; what came before a part is taken from the small table of part sums.
+    ``df`` is read twice.
+    """
+    parts = df.withColumn("_bucket", bucket)
+    sums = parts.groupBy(key, "_bucket").agg(F.sum(value).alias("_sum"))
+    before = sums.select(key, "_bucket", (F.sum("_sum").over(Window.partitionBy(key).orderBy("_bucket")) - F.col("_sum")).alias("_before"))
+    within = F.sum(value).over(Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return parts.join(before, [key, "_bucket"]).withColumn(out, within + F.col("_before")).select(*df.columns, out)

@@ -236,6 +236,17 @@ SELECT product_id, count(*) AS lines, CAST(sum(quantity) AS BIGINT) AS quantity,
 FROM sales GROUP BY product_id
 """
 
+REORDER_ALERTS_SQL = SALES_CTE + """
+, _summed AS (
+    SELECT line_id, product_id, received_at, quantity,
+        CAST(sum(quantity) OVER (PARTITION BY product_id ORDER BY received_at, line_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS total_units
+    FROM sales
+)
+SELECT line_id, product_id, received_at, total_units,
+    CAST(total_units // 500 - (total_units - quantity) // 500 AS BIGINT) AS reorders
+FROM _summed WHERE total_units // 500 > (total_units - quantity) // 500
+"""
+
 # Sale times read as UTC; a sale counts in a window when it arrived by the window end plus one hour.
 HOURLY_SALES_STREAM_SQL = SALES_CTE + """
 , _placed AS (

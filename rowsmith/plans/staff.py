@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowsmith.functions.parsing import all_digits, decimal_text
+from rowsmith.operators.components import connected_components
 from rowsmith.operators.relational import bag_diff, multi_field_filter, equality_filter, union_all
 from rowsmith.sources.sinks import multi_sink, single_file_sink
 from rowsmith.sources.tables import read_table
@@ -228,6 +229,23 @@ def write_staff_upsert(a: DataFrame, b: DataFrame, path: str) -> None:
     staff_upsert(a, b).select(*STAFF_COLUMNS).write.mode("overwrite").parquet(path)
 
 
+def staff_identity_groups(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per emp_id, the person it stands for: ids that share a social-security number, directly or
+    through others, are one person, named by the smallest of them.
+
+    ``ids`` and ``ssns`` count the person's different ids and numbers; several numbers point to an id
+    that was given twice. Numbers compare as exact text, and an empty or missing one links nothing.
+    """
+    ssn = F.when(F.col("ssn") != "", F.col("ssn"))
+    pairs = union_all(a.select("emp_id", ssn.alias("ssn")), b.select("emp_id", ssn.alias("ssn"))).distinct()
+    # Every id is linked to the smallest one with its number, not to all others.
+    least = pairs.where("ssn is not null").groupBy("ssn").agg(F.min("emp_id").alias("a"), F.count("*").alias("n")).where("n > 1")
+    roots = connected_components(pairs.join(least, "ssn").select("a", F.col("emp_id").alias("b")))
+    people = pairs.join(roots, pairs["emp_id"] == roots["node"], "left").select("emp_id", "ssn", F.coalesce("root", "emp_id").alias("person"))
+    counts = people.groupBy("person").agg(F.count_distinct("emp_id").alias("ids"), F.count_distinct("ssn").alias("ssns"))
+    return people.select("emp_id", "person").distinct().join(counts, "person").select("emp_id", "person", "ids", "ssns")
+
+
 def _files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, data_dir, "staff_file_a"), read_table(spark, data_dir, "staff_file_b")
 
@@ -263,3 +281,7 @@ def staff_load_check_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staff_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return staff_upsert(*_files(spark, data_dir))
+
+
+def staff_identity_groups_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    return staff_identity_groups(*_files(spark, data_dir))

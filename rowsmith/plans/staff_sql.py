@@ -73,3 +73,15 @@ WITH t AS (
 SELECT emp_id, CASE WHEN max(in_b) = 1 THEN 'b' ELSE 'a' END AS source, count(*) AS versions
 FROM t GROUP BY emp_id
 """
+
+STAFF_IDENTITY_GROUPS_SQL = """
+WITH RECURSIVE u AS (
+    SELECT emp_id, nullif(ssn, '') AS ssn FROM staff_file_a UNION SELECT emp_id, nullif(ssn, '') FROM staff_file_b
+), links AS (
+    SELECT DISTINCT x.emp_id AS one, y.emp_id AS other FROM u x JOIN u y USING (ssn)
+), reached(emp_id, other) AS (
+    SELECT emp_id, emp_id FROM u UNION SELECT r.emp_id, l.other FROM reached r JOIN links l ON r.other = l.one
+)
+SELECT r.emp_id, min(r.other) AS person, count(DISTINCT r.other) AS ids, count(DISTINCT u.ssn) AS ssns
+FROM reached r JOIN u ON u.emp_id = r.other GROUP BY r.emp_id
+"""

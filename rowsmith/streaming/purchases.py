@@ -31,7 +31,7 @@ def purchase_stream(spark: SparkSession, path: str, files_per_batch: int = 1000)
     return spark.readStream.schema(PURCHASE_LOG_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def _start(stream: DataFrame, seen_path: str, checkpoint: str, trigger: dict | None, work: Callable[[DataFrame, int], None]) -> StreamingQuery:
+def start_new_lines(stream: DataFrame, seen_path: str, checkpoint: str, trigger: dict | None, work: Callable[[DataFrame, int], None]) -> StreamingQuery:
     """Run ``work(lines, batch_id)`` on each micro-batch's checked lines that no earlier one delivered.
 
     The ids of all lines are kept at ``seen_path`` by day of arrival. Copies of a line share their
@@ -69,7 +69,7 @@ def start_purchase_ingest(stream: DataFrame, path: str, checkpoint: str, trigger
         write_batch(lines.where("reason is null").select(*SALE_COLUMNS), f"{path}/sales", batch_id)
         write_batch(lines.where("reason is not null").select("line_id", "feed", "line", "reason"), f"{path}/quarantine", batch_id)
 
-    return _start(stream, f"{path}/seen", checkpoint, trigger, load)
+    return start_new_lines(stream, f"{path}/seen", checkpoint, trigger, load)
 
 
 def start_running_product_totals(stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -88,7 +88,7 @@ def start_running_product_totals(stream: DataFrame, path: str, checkpoint: str,
         revenue = line_revenue("unit_price", "quantity").alias("revenue")
         totals.add(sold.select("product_id", F.lit(1).cast("bigint").alias("lines"), "quantity", revenue, F.col("sold_at").alias("last_sold")), batch_id)
 
-    return _start(stream, f"{path}/seen", checkpoint, trigger, add)
+    return start_new_lines(stream, f"{path}/seen", checkpoint, trigger, add)
 
 
 def sale_instant(sold_at: str = "sold_at") -> Column:
@@ -131,7 +131,7 @@ def start_hourly_sales_stream(
         shares = spark.read.parquet(f"{path}/counts").where((F.col("batch") <= batch_id) & now & (~before | (F.col("batch") == batch_id)))
         write_batch(_sum_windows(shares), f"{path}/closed", batch_id)
 
-    return _start(stream, f"{path}/seen", checkpoint, trigger, count)
+    return start_new_lines(stream, f"{path}/seen", checkpoint, trigger, count)
 
 
 def _sum_windows(shares: DataFrame) -> DataFrame:
@@ -150,23 +150,24 @@ def late_sale_windows(log: DataFrame, size: str = "1 hour", slide: str = "30 min
     return late.agg(F.count_distinct("line_id").alias("late_sales"), F.count("*").alias("late_placements"))
 
 
-def _replay(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
+def replay_purchases(spark: SparkSession, data_dir: str, start: Callable[[DataFrame, str, str], StreamingQuery]) -> str:
+    """Replay the stored log through the job ``start(stream, folder, checkpoint)``; returns its folder."""
     log = read_table(spark, data_dir, "purchase_log")
     return replay(log, "received_at", lambda source, folder: start(purchase_stream(spark, source), folder, f"{folder}/progress_of_stream"))
 
 
 def purchase_stream_ingest_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales table that the stored log gives when replayed as a stream with a stop in between."""
-    folder = _replay(spark, data_dir, start_purchase_ingest)
+    folder = replay_purchases(spark, data_dir, start_purchase_ingest)
     return read_appended(spark, f"{folder}/sales").select(*SALE_COLUMNS)
 
 
 def running_product_totals_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-product totals of the stored log, replayed as a stream with a stop in between."""
-    folder = _replay(spark, data_dir, start_running_product_totals)
+    folder = replay_purchases(spark, data_dir, start_running_product_totals)
     return read_totals(spark, f"{folder}/totals").select("product_id", "lines", "quantity", "revenue", "last_sold")
 
 
 def hourly_sales_stream_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Window counts of the stored log, replayed as a stream with a stop in between."""
-    return window_counts(spark, _replay(spark, data_dir, start_hourly_sales_stream))
+    return window_counts(spark, replay_purchases(spark, data_dir, start_hourly_sales_stream))

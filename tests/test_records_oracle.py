@@ -36,6 +36,7 @@ CASES = {
     "staff_tenure_by_region": (staff.staff_tenure_by_region_query, staff_sql.STAFF_TENURE_BY_REGION_SQL),
     "staff_file_diff": (staff.staff_file_diff_query, staff_sql.STAFF_FILE_DIFF_SQL),
     "staff_load_check": (staff.staff_load_check_query, staff_sql.STAFF_LOAD_CHECK_SQL),
+    "staff_identity_groups": (staff.staff_identity_groups_query, staff_sql.STAFF_IDENTITY_GROUPS_SQL),
     "class_mean": (specimens.class_mean_query, specimens_sql.CLASS_MEAN_SQL),
     "class_profile": (specimens.class_profile_query, specimens_sql.CLASS_PROFILE_SQL),
     "class_stats": (specimens.class_stats_query, specimens_sql.CLASS_STATS_SQL),

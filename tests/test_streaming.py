@@ -6,9 +6,10 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from rowsmith.operators.windows import running_sum
 from rowsmith.plans import corpus_sql, sales, sales_sql
 from rowsmith.sources import read_table
-from rowsmith.streaming import purchases, upserts, words
+from rowsmith.streaming import purchases, reorders, upserts, words
 from rowsmith.streaming.tables import read_appended, read_totals
 from tests.conftest import assert_same, data_root, duck, rows_of_spark
 
@@ -16,6 +17,7 @@ QUERIES = {
     "ingest": (purchases.purchase_stream_ingest_query, sales_sql.PURCHASE_LOG_INGEST_SQL),
     "totals": (purchases.running_product_totals_stream_query, sales_sql.RUNNING_PRODUCT_TOTALS_SQL),
     "windows": (purchases.hourly_sales_stream_query, sales_sql.HOURLY_SALES_STREAM_SQL),
+    "reorders": (reorders.reorder_alerts_stream_query, sales_sql.REORDER_ALERTS_SQL),
     "words": (words.word_count_stream_query, corpus_sql.WORD_COUNT_SQL),
     "daily merge": (upserts.daily_product_upsert_query, sales_sql.DAILY_PRODUCT_SALES_SQL),
 }
@@ -64,6 +66,21 @@ def test_totals_hold_one_row_for_each_product(spark, tmp_path):
     assert (row["product_id"], row["lines"], row["quantity"], row["revenue"]) == ("7", 5, 5, 50)
 
 
+def test_each_alert_comes_once_and_totals_go_on_after_a_stop(spark, tmp_path):
+    run_files(spark, str(tmp_path), lambda *where: reorders.start_reorder_alerts(*where, reorder_units=2))
+    alerts = read_appended(spark, f"{tmp_path}/alerts").select("line_id", "total_units", "reorders")
+    # Line 6 arrived before lines 4 and 5, but its file was read after theirs.
+    assert rows_of_spark(alerts) == [(2, 2, 1), (5, 4, 1)]
+
+
+def test_running_sum_is_the_same_for_all_bucket_widths(spark):
+    df = spark.range(200).selectExpr("id", "cast(id % 3 as string) as k", "id % 7 as n")
+    expected = sorted((i, sum(j % 7 for j in range(i % 3, i + 1, 3))) for i in range(200))
+    for width in (1, 10, 1000):
+        summed = running_sum(df, "k", ["id"], "n", "total", F.floor(F.col("id") / width))
+        assert sorted((r["id"], r["total"]) for r in summed.collect()) == expected
+
+
 def test_wrong_clock_closes_no_window(spark, tmp_path):
     run_files(spark, str(tmp_path), purchases.start_hourly_sales_stream)
     counts = {r["window_start"].strftime("%d %H:%M"): r["count"] for r in purchases.window_counts(spark, str(tmp_path)).collect()}

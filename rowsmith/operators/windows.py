@@ -146,3 +146,22 @@ def running_sum(df: DataFrame, key: str, order: Sequence[str], value: str, out:
     before = sums.select(key, "_bucket", (F.sum("_sum").over(Window.partitionBy(key).orderBy("_bucket")) - F.col("_sum")).alias("_before"))
     within = F.sum(value).over(Window.partitionBy(key, "_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return parts.join(before, [key, "_bucket"]).withColumn(out, within + F.col("_before")).select(*df.columns, out)
+
+
+def session_totals(df: DataFrame, key: str, ts: str, gap_seconds: int, merge: Sequence[Column], bucket_seconds: int = 3600) -> DataFrame:
+    """One row per gap session of ``key``: ``session_start``, ``session_end`` and the ``merge`` aggregates,
+    which must also combine their own results. Rows without a time are left out.
+
+    A session ends where more than ``gap_seconds`` pass without a row. Rows are first summed up within
+    each time bucket of ``bucket_seconds``; only these pieces of sessions are then joined up per key.
+    """
+
+    def summed(rows: DataFrame, by: list[str], start: str, end: str) -> DataFrame:
+        order = Window.partitionBy(*by).orderBy(start)
+        joined = F.col(start) <= F.col("_before") + F.expr(f"INTERVAL {gap_seconds} SECONDS")
+        opened = rows.withColumn("_before", F.lag(end).over(order)).withColumn("_opens", F.when(F.coalesce(joined, F.lit(False)), None).otherwise(F.col(start)))
+        placed = opened.withColumn("_start", F.max("_opens").over(order))
+        return placed.groupBy(*by, "_start").agg(F.max(end).alias("session_end"), *merge).withColumnRenamed("_start", "session_start")
+
+    pieces = summed(df.where(F.col(ts).isNotNull()).withColumn("_bucket", time_bucket(ts, bucket_seconds)), [key, "_bucket"], ts, ts)
+    return summed(pieces, [key], "session_start", "session_end")

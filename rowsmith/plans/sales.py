@@ -22,7 +22,7 @@ from rowsmith.functions.parsing import all_digits, epoch_micros, field, line_rev
 from rowsmith.operators.aggregates import sorted_collect, top_k, top_k_per_group
 from rowsmith.operators.relational import anti_join, semi_join, tagged_split, union_all
 from rowsmith.operators.sketches import approx_quantiles, heavy_hitters
-from rowsmith.operators.windows import event_time, gap_sessions, previous_value, sliding_window, window_count
+from rowsmith.operators.windows import event_time, previous_value, session_totals, sliding_window, window_count
 from rowsmith.sources.sinks import header_sink, text_sink
 from rowsmith.sources.tables import read_table
 
@@ -124,9 +124,14 @@ def sales(log: DataFrame, raw: tuple[str, ...] = ALL_RAW, numbers: tuple[str, ..
     """
     if "line_id" not in raw or "line" not in raw:
         raise ValueError(f"raw columns must include line_id and line, got {raw}")
-    shaped = distinct_lines(log.select(*raw)).where(F.coalesce("line", F.lit("")).rlike(VALID_SALE_LINE))
+    return typed_sales(distinct_lines(log.select(*raw)), numbers)
+
+
+def typed_sales(lines: DataFrame, numbers: tuple[str, ...] = ("unit_price", "quantity")) -> DataFrame:
+    """The valid ones of ``lines``, typed as :func:`sales` does, with repeated deliveries left in."""
+    shaped = lines.where(F.coalesce("line", F.lit("")).rlike(VALID_SALE_LINE))
     # inline() computes the fields once; a plain select would do so again in the filter below.
-    typed = shaped.select(*raw, F.inline(F.array(F.struct(*_typed_fields(F.col("line"))))))
+    typed = shaped.select("*", F.inline(F.array(F.struct(*_typed_fields(F.col("line"))))))
     for column in ("sold_at", *numbers):
         typed = typed.where(F.col(column).isNotNull())
     return typed if "quantity" in numbers else typed.withColumn("quantity", F.coalesce("quantity", F.lit(2**63 - 1)))
@@ -382,11 +387,9 @@ def product_price_changes(log: DataFrame) -> DataFrame:
 
 def product_sale_sessions(log: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """Selling bursts per product: sessions of sales separated by gaps longer than ``gap_minutes``."""
-    s = sales(log, LINE_ONLY).select("line_id", "product_id", "sold_at", "quantity")
-    sessions = gap_sessions(s, "product_id", "sold_at", gap_minutes * 60, ["line_id"])
-    return sessions.groupBy("product_id", "session_start").agg(
-        F.max("sold_at").alias("session_end"), F.count(F.lit(1)).alias("lines"), F.sum("quantity").cast("bigint").alias("quantity")
-    )
+    s = sales(log, LINE_ONLY).select("product_id", "sold_at", F.lit(1).alias("lines"), "quantity")
+    merge = [F.sum(c).cast("bigint").alias(c) for c in ("lines", "quantity")]
+    return session_totals(s, "product_id", "sold_at", gap_minutes * 60, merge)
 
 
 def late_arrivals(log: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
@@ -514,13 +517,19 @@ def sales_sample(log: DataFrame, fraction: float = 0.01, seed: int = 42) -> Data
     """A reproducible sample of about ``fraction`` of each sale date's lines.
 
     A line is kept when a seeded hash of its ``line_id`` falls below ``fraction``, which samples
-    every date at the same rate with no driver-side bookkeeping and gives the same rows on every
-    run; each date's lowest-hash line is also kept so that no date is left out.
+    every date at the same rate and gives the same rows on every run. Only these lines are shuffled to
+    drop repeated deliveries. A date without any is given its line of the lowest hash.
     """
-    s = with_revenue(sales(log)).withColumn("_h", F.abs(F.xxhash64(F.lit(seed), "line_id")) / F.lit(float(2**63)))
-    lowest = s.groupBy("sale_date").agg(F.min("_h").alias("_h")).withColumn("_first", F.lit(True))
-    picked = s.join(lowest, ["sale_date", "_h"], "left").filter((F.col("_h") < fraction) | F.col("_first").isNotNull())
-    return picked.select("sale_date", *SALE_COLUMNS, "revenue")
+
+    def hashed(lines: DataFrame) -> DataFrame:
+        return with_revenue(lines).withColumn("_h", F.abs(F.xxhash64(F.lit(seed), "line_id")) / F.lit(float(2**63)))
+
+    every = hashed(typed_sales(log.select(*ALL_RAW)))
+    # One row per date at most, so this is small for any log.
+    left_out = F.broadcast(every.groupBy("sale_date").agg(F.min("_h").alias("_h")).where(F.col("_h") >= fraction))
+    columns = ["sale_date", *SALE_COLUMNS, "revenue"]
+    lowest = every.join(left_out, ["sale_date", "_h"]).select(*columns).distinct()
+    return hashed(sales(log)).where(F.col("_h") < fraction).select(*columns).union(lowest)
 
 
 # ---------------------------------------------------------------- (spark, data_dir) entry points

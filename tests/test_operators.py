@@ -8,6 +8,7 @@ import re
 import unicodedata
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from rowsmith.functions import ascii_fold, epoch_seconds, from_epoch_seconds, is_blank, round_half_up, strip_blank, words
@@ -17,7 +18,7 @@ from rowsmith.operators.metrics import length_distribution, observe_match_counte
 from rowsmith.operators.relational import bag_diff, cogroup, regex_prefix_filter, semi_join, tagged_split
 from rowsmith.operators.sketches import heavy_hitters
 from rowsmith.operators.udfs import composite_transform, flat_map_udtf, map_udf
-from rowsmith.operators.windows import event_time, gap_sessions, previous_value, window_count
+from rowsmith.operators.windows import event_time, gap_sessions, previous_value, session_totals, window_count
 
 
 def test_unicode_and_ascii_words(spark):
@@ -270,3 +271,12 @@ def test_lookback_and_sessions_do_not_depend_on_bucket_width(spark):
         assert got == expected_prev
         sessions = {r["rid"]: r["session_start"] for r in gap_sessions(df, "k", "ts", 1800, ["rid"], bucket_seconds=width).collect()}
         assert sessions == hourly
+
+
+@pytest.mark.parametrize("width", [60, 3600, 86400])
+def test_session_totals_match_the_row_by_row_sessions(spark, width):
+    rows = _random_sales(n=1500, seed=6)
+    df = spark.createDataFrame(rows, "rid long, k string, ts timestamp_ntz, v int").repartition(3)
+    each = gap_sessions(df, "k", "ts", 1800, ["rid"]).groupBy("k", "session_start").agg(F.max("ts"), F.count("*")).collect()
+    totals = session_totals(df.withColumn("n", F.lit(1)), "k", "ts", 1800, [F.sum("n").alias("n")], width).collect()
+    assert sorted(map(tuple, totals)) == sorted(map(tuple, each))

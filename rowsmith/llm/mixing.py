@@ -3,8 +3,8 @@
 Each source's weight is its share of all tokens raised to an exponent between 0 (all sources alike)
 and 1 (as they come). The smallest exponent that keeps every source within its repetition limit is
 found by bisection. Weights become rows by whole passes over a source and one part of a pass: the
-documents of a source are dealt into blocks, the blocks are put in a random order, and they are
-taken until the source's budget is met."""
+documents of a source are dealt into blocks, the blocks are put in a random order, anew for each pass,
+and they are taken until the source's budget is met."""
 
 from __future__ import annotations
 
@@ -67,8 +67,9 @@ def one_pass(tokens: dict, weights: dict) -> float:
 
 def mix_sources(documents: DataFrame, budget: float | None = None, max_repeats: float | None = MAX_REPEATS, target_entropy: float | None = None, seed: int = SEED) -> DataFrame:
     """The mixture as rows of ``documents`` (doc_id, text, source), one for each time a document is
-    read, with the number of its ``pass`` over the source and its ``block`` there. Read by pass and
-    block, it is in random order.
+    read, with the number of its ``pass`` over the source and the place of its ``block`` in the mixture.
+    A source's blocks hold the same documents in every pass. Read by ``block``, the blocks of all sources
+    and passes are in random order, so the weights hold throughout and not only at the end.
 
     Tokens are counted as runs of characters other than white space. Null is a source like any
     other. A source comes within one document of its budget; texts without tokens go with their
@@ -95,13 +96,17 @@ def mix_sources(documents: DataFrame, budget: float | None = None, max_repeats:
     def order(number: str) -> Column:
         return F.xxhash64("__row", F.col(number) + seed)
 
+    def drawn(number: str, blocks: str) -> Column:
+        """When a document's block is drawn in a pass: blocks are taken from the smallest number on."""
+        return F.xxhash64("source", F.pmod(F.xxhash64("__row", F.lit(seed)), F.col(blocks)), F.col(number) + seed)
+
     def with_plan(df: DataFrame, plan: DataFrame) -> DataFrame:
         plan = plan.withColumnRenamed("source", "planned")
         plan = F.broadcast(plan) if len(tokens) <= SENT_SOURCES else plan
         return df.join(plan, df["source"].eqNullSafe(plan["planned"])).drop("planned")
 
     # The block of the last pass in which a source's budget runs out, then the document.
-    last = with_plan(sized, plan).where("rest > 0").withColumn("order", order("whole")).withColumn("block", F.pmod("order", "blocks"))
+    last = with_plan(sized, plan).where("rest > 0").withColumn("order", order("whole")).withColumn("block", drawn("whole", "blocks"))
     before = F.sum("n").over(Window.partitionBy("source").orderBy("block")) - F.col("n")
     ends = last.groupBy("source", "block", "rest").agg(F.sum("n").alias("n")).withColumn("before", before).where("before < rest and before + n >= rest")
     ends = ends.select("source", F.col("block").alias("last"), "before")
@@ -113,15 +118,16 @@ def mix_sources(documents: DataFrame, budget: float | None = None, max_repeats:
     plan = plan.join(cuts, joined, "left").select(plan["source"], *(F.col(c).alias(f"__{c}") for c in ("whole", "blocks", "last", "cut")))
 
     here = order("__whole")
-    place = F.pmod(here, F.col("__blocks"))
+    place = drawn("__whole", "__blocks")
     more = F.coalesce((place < F.col("__last")) | ((place == F.col("__last")) & (here <= F.col("__cut"))), F.lit(False))
     passes = F.sequence(F.lit(0), F.col("__whole") + more.cast("int"))
     mixed = with_plan(documents, plan).withColumn("__pass", F.explode(F.slice(passes, 1, F.size(passes) - 1)))
-    new = {"pass": F.col("__pass"), "block": F.pmod(order("__pass"), F.col("__blocks"))}
+    # Hashed again, as the blocks that a part of a pass takes are those with the smallest numbers.
+    new = {"pass": F.col("__pass"), "block": F.xxhash64(drawn("__pass", "__blocks"))}
     return mixed.select(*given, *(column.alias(name) for name, column in new.items() if name not in given))
 
 
 def mix_sources_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often the mixture of all documents holds each of them."""
+    """How often the mixture of all documents holds each of them, and the first block that does."""
     documents = read_table(spark, data_dir, "documents")
-    return mix_sources(documents).groupBy("doc_id", "source").agg(F.count("*").alias("copies"))
+    return mix_sources(documents).groupBy("doc_id", "source").agg(F.count("*").alias("copies"), F.min("block").alias("first_block"))

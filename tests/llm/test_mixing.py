@@ -48,6 +48,23 @@ def test_rows_meet_the_budget(spark, monkeypatch, named):
     assert mixing.mix_sources(df).where("pass = 0").count() == len(rows)
 
 
+def test_blocks_come_in_random_order(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "BLOCK_TOKENS", 50)
+    df = spark.createDataFrame([(i, "w w", "a" if i < 2000 else "b") for i in range(2500)], "doc_id long, text string, source string")
+    rows = mixing.mix_sources(df, budget=3000.0 * 2, max_repeats=4).collect()
+    blocks = {}
+    for r in rows:
+        blocks.setdefault((r.source, r["pass"], r.block), set()).add(r.doc_id)
+    assert len({place for *_, place in blocks}) == len(blocks)
+    orders = [[frozenset(blocks[k]) for k in sorted(blocks) if k[:2] == ("b", number)] for number in (0, 1)]
+    # Every pass reads the same blocks, each time in another order.
+    assert len(orders[0]) > 10 and set(orders[0]) == set(orders[1]) and orders[0] != orders[1]
+    # The first half of the mixture has about the weights of the whole.
+    half = sorted(rows, key=lambda r: r.block)[: len(rows) // 2]
+    share = [sum(r.source == "b" for r in part) / len(part) for part in (half, rows)]
+    assert abs(share[0] - share[1]) < 0.15
+
+
 def test_own_columns_stay(spark):
     df = spark.createDataFrame([(1, "a b", "x", "north"), (2, "c", "x", "south")], "doc_id long, text string, source string, pass string")
     mixed = mixing.mix_sources(df)

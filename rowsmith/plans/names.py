@@ -11,6 +11,7 @@ from rowsmith.operators.relational import anti_join
 from rowsmith.operators.similarity import similar_texts
 from rowsmith.plans.revenue import revenue_lines
 from rowsmith.plans.sales import LINE_ONLY, sales
+from rowsmith.session import checkpoint_root
 from rowsmith.sources.tables import read_table
 
 #: Names count as the same product's from this share of common three-letter parts on.
@@ -26,10 +27,12 @@ def product_name_links(purchases: DataFrame, revenue: DataFrame, threshold: floa
     """``(product, product_id, similarity)``: every name of the comma-separated feed with each product id
     that was sold under a similar name, and the greatest similarity of that id's names.
 
-    Both feeds are reduced to their distinct names first, so the work grows with the catalogue.
+    Both feeds are reduced to their distinct names first, so the work grows with the catalogue. The names
+    are kept in the checkpoint folder, so each feed is read once.
     """
-    names = _plain(revenue_lines(revenue).select("product"))
-    sold = _plain(sales(purchases, LINE_ONLY, ()).select("product_id", "product")).select("product_id", "plain").distinct()
+    checkpoint_root(purchases.sparkSession)
+    names = _plain(revenue_lines(revenue).select("product")).checkpoint()
+    sold = _plain(sales(purchases, LINE_ONLY, ()).select("product_id", "product")).select("product_id", "plain").distinct().checkpoint()
     links = similar_texts(names.select("plain"), sold.select("plain"), threshold)
     found = names.join(links, names["plain"] == links["left"]).select("product", "right", "similarity")
     found = found.join(sold, found["right"] == sold["plain"])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 import unicodedata
 from fractions import Fraction
 
@@ -55,3 +56,19 @@ def test_odd_texts(spark, threshold):
     got = similar_texts(df, df, threshold).collect()
     assert {(r["left"], r["right"]): r["similarity"] for r in got} == expected and len(got) == len(expected)
     assert similar_texts(df.limit(0), df, threshold).count() == 0
+
+
+def test_only_near_pairs_are_measured(spark):
+    """Names of one make and kind share their rare parts, yet few of them are similar."""
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choice("abcdefghijklmnop") for _ in range(12))
+    one, other = ([f"kalmen {word()} lamp" for _ in range(300)] for _ in range(2))
+    other += [name + "s" for name in one[:20]]
+    left, right = (spark.createDataFrame([(t,) for t in side], "name string") for side in (one, other))
+    links = similar_texts(left, right, 0.6)
+    expected = {(a, b): float(share(parts(a), parts(b))) for a in one for b in other if share(parts(a), parts(b)) >= Fraction(6, 10)}
+    assert {(r["left"], r["right"]): r["similarity"] for r in links.collect()} == expected and len(expected) >= 20
+    # Texts are cut again only above the aggregation that leaves each pair once, never in the join.
+    plan = links._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join Inner" in line]
+    assert joins and not any("array_intersect" in line for line in joins)
